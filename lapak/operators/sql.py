@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) for the snapshot-only operators."""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
