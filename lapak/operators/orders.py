@@ -330,3 +330,82 @@ def snapshot_reference_audit(tables) -> DataFrame:
             ).select(F.lit(f"{child}.{col}->{parent}.{key}").alias("relation"), "*")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) restating the operators above over the stored tables.
+
+ORDER_TOTALS_SQL = """
+SELECT order_id, CAST(SUM(service_price * qty) AS BIGINT) AS total_price, COUNT(*) AS line_count
+FROM ordervendordetail WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
+ORDER_STATUS_SQL = """
+SELECT order_id, MAX(status) AS status, COUNT(*) AS event_count
+FROM ordervendorjourney WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
+USER_ORDER_HISTORY_SQL = """
+WITH t AS (""" + ORDER_TOTALS_SQL + """), s AS (""" + ORDER_STATUS_SQL + """),
+c AS (SELECT order_id, date AS complete_date FROM ordervendorjourney WHERE status IN (6, 7)),
+r AS (
+  SELECT o.user_id, o.id, o.destination, o.destination_lat AS latitude, o.destination_long AS longitude,
+         o.order_date, p.id AS vendor_id, p.nama AS vendor_name, k.id AS jasa_id, k.jenis AS jasa_name,
+         t.total_price AS price, s.status, COALESCE(c.complete_date, 0) AS complete_date
+  FROM ordervendor o JOIN providerdata p ON o.provider_id = p.id JOIN kategorijasa k ON k.id = p.jasa_id
+  JOIN t ON t.order_id = o.id JOIN s ON s.order_id = o.id LEFT JOIN c ON c.order_id = o.id)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY id, complete_date) AS INTEGER) AS rank,
+       id, destination, latitude, longitude, order_date, vendor_id, vendor_name, jasa_id, jasa_name, price, status,
+       complete_date
+FROM r
+"""
+
+JOB_QUEUE_SQL = """
+WITH s AS (""" + ORDER_STATUS_SQL + """)
+SELECT o.provider_id,
+       CAST(row_number() OVER (PARTITION BY o.provider_id ORDER BY s.status DESC, o.id) AS INTEGER) AS rank,
+       o.id AS order_id, u.full_name AS customer_name, s.status, k.jenis AS jenis_jasa, o.order_date
+FROM ordervendor o JOIN userprofile u ON u.user_id = o.user_id JOIN s ON s.order_id = o.id
+JOIN providerdata p ON p.id = o.provider_id JOIN kategorijasa k ON k.id = p.jasa_id
+WHERE s.status < 6
+"""
+
+STATUS_VS_LATEST_EVENT_SQL = """
+WITH e AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY date DESC NULLS LAST, id DESC) AS rn
+           FROM ordervendorjourney WHERE order_id IS NOT NULL),
+a AS (SELECT order_id, MAX(status) AS max_status, COUNT(*) AS events FROM e GROUP BY order_id)
+SELECT a.order_id, a.max_status, e.status AS latest_status, e.date AS latest_date, a.events
+FROM a JOIN e ON e.order_id = a.order_id AND e.rn = 1
+WHERE a.max_status IS DISTINCT FROM e.status
+"""
+
+CATEGORY_DEMAND_SQL = """
+WITH t AS (""" + ORDER_TOTALS_SQL + """), s AS (""" + ORDER_STATUS_SQL + """)
+SELECT k.id AS jasa_id, strftime(to_timestamp(o.order_date) AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       MIN(k.jenis) AS jenis_jasa, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE s.status = 6) AS completed, COUNT(*) FILTER (WHERE s.status = 7) AS cancelled,
+       CAST(COALESCE(SUM(COALESCE(t.total_price, 0)) FILTER (WHERE s.status = 6), 0) AS BIGINT) AS revenue,
+       COUNT(DISTINCT o.user_id) AS customers
+FROM ordervendor o JOIN providerdata p ON p.id = o.provider_id JOIN kategorijasa k ON k.id = p.jasa_id
+LEFT JOIN s ON s.order_id = o.id LEFT JOIN t ON t.order_id = o.id
+GROUP BY 1, 2
+"""
+
+TOP_PROVIDERS_SQL = """
+WITH t AS (""" + ORDER_TOTALS_SQL + """), s AS (""" + ORDER_STATUS_SQL + """),
+pp AS (SELECT o.provider_id, COUNT(*) AS completed, CAST(COALESCE(SUM(t.total_price), 0) AS BIGINT) AS revenue
+       FROM ordervendor o JOIN s ON s.order_id = o.id LEFT JOIN t ON t.order_id = o.id
+       WHERE s.status = 6 GROUP BY o.provider_id),
+r AS (SELECT p.jasa_id, pp.provider_id, pp.completed, pp.revenue,
+             row_number() OVER (PARTITION BY p.jasa_id ORDER BY pp.revenue DESC, pp.provider_id) AS rank
+      FROM providerdata p JOIN pp ON pp.provider_id = p.id)
+SELECT jasa_id, CAST(rank AS INTEGER) AS rank, provider_id, completed, revenue FROM r WHERE rank <= 10
+"""
+
+STALE_OPEN_ORDERS_SQL = """
+WITH s AS (""" + ORDER_STATUS_SQL + """),
+l AS (SELECT order_id, MAX(date) AS last_event_date FROM ordervendorjourney WHERE date <= 1498867200 GROUP BY 1)
+SELECT o.id AS order_id, o.provider_id, o.user_id, s.status, l.last_event_date,
+       (1498867200 - l.last_event_date) / 3600.0 AS idle_hours
+FROM ordervendor o JOIN s ON s.order_id = o.id JOIN l ON l.order_id = o.id
+WHERE s.status BETWEEN 0 AND 5 AND l.last_event_date <= 1498867200 - 3600 * 24
+"""

@@ -167,3 +167,64 @@ def rating_once_violations(ratings: DataFrame) -> DataFrame:
         .where(F.col("ratings") >= 2)
         .select("provider_id", "user_id", "ratings", "first_id", F.slice("_ids", 2, F.size("_ids")).alias("other_ids"))
     )
+
+
+# Reference SQL (DuckDB) restating the operators above over the stored tables.
+
+PRICE_RANGE_SQL = """
+SELECT provider_id, MIN(service_price) AS min_price, MAX(service_price) AS max_price, COUNT(*) AS price_rows
+FROM providerpricelist WHERE provider_id IS NOT NULL GROUP BY provider_id
+"""
+
+PROVIDER_RATING_SQL = """
+SELECT provider_id, SUM(user_rating)::DOUBLE / COUNT(*) AS rating, COUNT(*) AS rating_rows
+FROM providerrating WHERE provider_id IS NOT NULL GROUP BY provider_id
+"""
+
+PROVIDER_CARDS_SQL = """
+WITH pr AS (SELECT provider_id, MIN(service_price) mn, MAX(service_price) mx FROM providerpricelist
+            WHERE provider_id IS NOT NULL GROUP BY 1),
+     rt AS (SELECT provider_id, SUM(user_rating)::DOUBLE / COUNT(*) r FROM providerrating
+            WHERE provider_id IS NOT NULL GROUP BY 1)
+SELECT p.id, p.nama, p.jasa_id, l.latitude, l.longitude, COALESCE(pr.mn, 0) AS min_price,
+       COALESCE(pr.mx, 0) AS max_price, COALESCE(rt.r, 0.0) AS rating, a.status
+FROM providerdata p
+JOIN providerlocation l ON l.provider_id = p.id
+JOIN provideraccount a ON a.provider_id = p.id
+LEFT JOIN pr ON pr.provider_id = p.id
+LEFT JOIN rt ON rt.provider_id = p.id
+"""
+
+NEAR_ORIGIN_SQL = """
+WITH cards AS (""" + PROVIDER_CARDS_SQL + """),
+d AS (
+  SELECT c.*, k.jenis AS jenis_jasa,
+         2 * 6378168 * asin(sqrt(least(1.0,
+           pow(sin(radians(c.latitude - (-6.2)) / 2), 2)
+           + cos(radians(-6.2)) * cos(radians(c.latitude)) * pow(sin(radians(c.longitude - 106.8) / 2), 2)))) AS distance
+  FROM cards c JOIN kategorijasa k ON k.id = c.jasa_id)
+SELECT CAST(row_number() OVER (ORDER BY distance, id, nama, jasa_id, jenis_jasa, latitude, longitude,
+                               min_price, max_price, rating, status) AS INTEGER) AS rank,
+       id, nama, jasa_id, jenis_jasa, latitude, longitude, distance, min_price, max_price, rating, status
+FROM d WHERE distance <= 2000
+"""
+
+PROVIDER_DIRECTORY_SQL = """
+SELECT p.id, p.nama, p.email, p.phone_number, p.jasa_id, k.jenis AS jenis_jasa, p.alamat, p.provinsi,
+       p.kabupaten, p.kelurahan, a.approved, a.status, p.join_date, p.dokumen,
+       CASE WHEN a.approved = 0 THEN 'new'
+            WHEN a.approved = 1 AND a.status = 0 THEN 'offline'
+            WHEN a.approved = 1 AND a.status = 1 THEN 'online' END AS state
+FROM providerdata p JOIN provideraccount a ON a.provider_id = p.id JOIN kategorijasa k ON k.id = p.jasa_id
+"""
+
+USER_PROFILES_SQL = """
+SELECT a.id AS requested_id, COALESCE(u.user_id, 0) AS user_id,
+       CASE WHEN u.user_id IS NULL THEN '' ELSE u.full_name END AS full_name,
+       CASE WHEN u.user_id IS NULL THEN '' ELSE u.address END AS address,
+       CASE WHEN u.user_id IS NULL THEN '' ELSE u.city END AS city,
+       CASE WHEN u.user_id IS NULL THEN '' ELSE u.dob END AS dob,
+       CASE WHEN u.user_id IS NULL THEN '' ELSE u.phone_number END AS phone_number,
+       COALESCE(u.gender, '') AS gender
+FROM useraccount a LEFT JOIN userprofile u ON u.user_id = a.id
+"""

@@ -520,3 +520,94 @@ def answer_order_detail_requests(spark: SparkSession, root: str) -> DataFrame:
     detail = documents.user_order_detail(r.t.ordervendor, r.t.providerdata, r.timeline, r.t.ordervendordetail, r.images)
     reqs = accepted(r.requests, "GET /order/detail/:id").select("seq", F.col("path_id").alias("order_id"))
     return reqs.join(detail, "order_id").select("seq", *detail.columns)
+
+
+# ---------------------------------------------------------------- whole-log replay and table files
+
+
+def apply_request_log_to_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the whole log to all eighteen tables, publish them together, report."""
+    from lapak.plans.snapshots import apply_request_log
+    from lapak.session import fresh_dir
+
+    return apply_request_log(spark, root, fresh_dir(spark, "snapshots"))
+
+
+def ensure_empty_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the marketplace tables a copy of ``root`` lacks; report existence.
+
+    The stored folder is read-only input, so the job works on a copy of its
+    eleven snapshot tables in a fresh folder and runs the creation there
+    twice, the second run changing nothing.
+    """
+    from lapak.schemas import SNAPSHOT_TABLES
+    from lapak.session import fresh_dir
+    from lapak.sources.tables import ensure_tables, scan_table, table_path
+
+    work = fresh_dir(spark, "tables")
+    for name in SNAPSHOT_TABLES:
+        scan_table(spark, root, name).write.parquet(table_path(work, name))
+    report = ensure_tables(spark, work).collect()
+    again = ensure_tables(spark, work).collect()
+    if [tuple(r) for r in again] != [(r.table_name, True, r.row_count) for r in report]:
+        raise RuntimeError("creating missing tables is not idempotent")
+    return spark.createDataFrame(report, "table_name STRING, existed BOOLEAN, row_count BIGINT")
+
+
+def export_json_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write provider profile documents as JSON lines and return what was written."""
+    from lapak.session import fresh_dir
+    from lapak.sources.json_docs import export_json
+
+    docs = Replay(Tables(spark, root)).profiles
+    return export_json(docs, fresh_dir(spark, "profiles-json"), key="id")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_sink(spark: SparkSession, purpose: str) -> str:
+    from lapak.session import fresh_dir
+
+    return fresh_dir(spark, purpose)
+
+
+def stream_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Current status per order maintained from the event table read as a stream."""
+    from lapak.sources.tables import table_path
+    from lapak.streaming.jobs import order_status_stream
+
+    return order_status_stream(spark, table_path(root, "ordervendorjourney"), _stream_sink(spark, "order-status"))
+
+
+def stream_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest provider positions maintained from the request log read as a stream."""
+    from lapak.sources.tables import table_path
+    from lapak.streaming.jobs import positions_stream
+
+    return positions_stream(spark, table_path(root, "apirequest"), _stream_sink(spark, "positions"))
+
+
+def stream_tracking_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest tracking positions maintained from the request log read as a stream."""
+    from lapak.sources.tables import table_path
+    from lapak.streaming.jobs import tracking_stream
+
+    t = Tables(spark, root)
+    return tracking_stream(spark, table_path(root, "apirequest"), t.ordervendor, _stream_sink(spark, "tracking"))
+
+
+def stream_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and provider push messages produced as the log streams in."""
+    from lapak.sources.tables import table_path
+    from lapak.streaming.jobs import outbox_stream
+
+    return outbox_stream(spark, root, table_path(root, "apirequest"), _stream_sink(spark, "outbox"))
+
+
+def stream_apply_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The request log applied to all tables micro-batch by micro-batch."""
+    from lapak.sources.tables import table_path
+    from lapak.streaming.jobs import apply_changes_stream
+
+    return apply_changes_stream(spark, root, table_path(root, "apirequest"), _stream_sink(spark, "apply"))

@@ -1,11 +1,25 @@
-"""Independent DuckDB statements of what some jobs return.
+"""Independent DuckDB statements of what some jobs return, by job name.
 
-Each statement reads the tables as views named after them.  They restate
-the jobs' results in plain SQL and serve as test oracles.
+Each statement reads the stored tables as views named after them.
 """
 
 from __future__ import annotations
 
-from lapak.operators.sql import ORACLE_SQL
+from lapak.operators import orders, providers
 
-__all__ = ["ORACLE_SQL"]
+ORACLE_SQL: dict[str, str] = {
+    "price_range": providers.PRICE_RANGE_SQL,
+    "provider_rating": providers.PROVIDER_RATING_SQL,
+    "provider_cards": providers.PROVIDER_CARDS_SQL,
+    "near_origin_entry": providers.NEAR_ORIGIN_SQL,
+    "provider_directory": providers.PROVIDER_DIRECTORY_SQL,
+    "user_profiles": providers.USER_PROFILES_SQL,
+    "order_totals": orders.ORDER_TOTALS_SQL,
+    "order_status": orders.ORDER_STATUS_SQL,
+    "user_order_history": orders.USER_ORDER_HISTORY_SQL,
+    "job_queue": orders.JOB_QUEUE_SQL,
+    "status_vs_latest_event_audit": orders.STATUS_VS_LATEST_EVENT_SQL,
+    "category_demand_report": orders.CATEGORY_DEMAND_SQL,
+    "top_providers_by_revenue": orders.TOP_PROVIDERS_SQL,
+    "stale_open_orders": orders.STALE_OPEN_ORDERS_SQL,
+}

@@ -55,10 +55,10 @@ class Tables:
     unless a job derives them from the request log.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
