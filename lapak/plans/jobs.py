@@ -459,9 +459,10 @@ def provider_ping_rate(spark: SparkSession, root: str, limit: int = 120) -> Data
 
 def load_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Strict read of the eleven snapshot tables with a key-health report."""
+    from lapak.session import fresh_dir
     from lapak.sources.tables import load_report
 
-    return load_report(spark, root)
+    return load_report(spark, root, out=fresh_dir(spark, "typed-snapshots"))
 
 
 # ---------------------------------------------------------------- per-request answers
