@@ -30,9 +30,8 @@ def _children(df: DataFrame, key: str, fields: list[str], name: str) -> DataFram
 
 
 def _images(images: DataFrame) -> DataFrame:
-    return images.groupBy(F.col("provider_id").alias("_key")).agg(
-        F.first("profile_pict").alias("_pict"), F.first("profile_bg").alias("_bg")
-    )
+    """The image row per provider (the image table has one per provider)."""
+    return images.select(F.col("provider_id").alias("_key"), F.col("profile_pict").alias("_pict"), F.col("profile_bg").alias("_bg"))
 
 
 def provider_profile(

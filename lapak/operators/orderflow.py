@@ -217,9 +217,8 @@ def provider_outbox(placed: DataFrame, user_cancels: DataFrame, ordervendor: Dat
     all_orders = ordervendor.select("id", "provider_id").unionByName(
         placed.where("accepted").select(F.col("order_id").alias("id"), "provider_id")
     )
-    accounts = provideraccount.groupBy("provider_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("device_token", ignorenulls=False).alias("device_token")
-    )
+    counts = provideraccount.groupBy("provider_id").agg(F.count(F.lit(1)).alias("_n"))
+    accounts = provideraccount.select("provider_id", "device_token").join(counts, "provider_id")
     return (
         cands.join(all_orders.withColumnRenamed("id", "order_id"), "order_id")
         .join(accounts, "provider_id")

@@ -246,8 +246,9 @@ def category_demand_report(orders: DataFrame, providerdata: DataFrame, kategorij
         .withColumn("month", _utc_month(F.col("order_date")))
     )
     done = F.col("status") == STATUS_COMPLETE
-    return rows.groupBy(F.col("_pj").alias("jasa_id"), "month").agg(
-        F.first("jenis_jasa").alias("jenis_jasa"),
+    # jenis_jasa depends on the category id alone; grouping on it keeps the
+    # aggregate a hash aggregate.
+    return rows.groupBy(F.col("_pj").alias("jasa_id"), "month", "jenis_jasa").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(done, 1)).alias("completed"),
         F.count(F.when(F.col("status") == STATUS_CANCELLED, 1)).alias("cancelled"),

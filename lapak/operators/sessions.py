@@ -37,9 +37,9 @@ def match_user_signins(requests: DataFrame, useraccount: DataFrame, userprofile:
         F.col("id").alias("_id"), F.col("email").alias("_email"), F.col("password").alias("_pw"), F.col("auth_mode").alias("_mode")
     )
     cond = (s["email"] == acc["_email"]) & (~s["password_checked"] | (s["password"] == acc["_pw"]))
-    cands = s.join(acc, cond).groupBy("seq").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("_id").alias("_id"), F.first("_email").alias("_email"), F.first("_mode").alias("_mode")
-    )
+    pairs = s.select("seq", "email", "password", "password_checked").join(acc, cond)
+    counts = pairs.groupBy("seq").agg(F.count(F.lit(1)).alias("_n"))
+    cands = pairs.join(counts, "seq").where(F.col("_n") == 1).select("seq", "_n", "_id", "_email", "_mode")
     prof = userprofile.select(F.col("user_id").alias("_id"), "full_name", F.col("phone_number").alias("_phone"))
     m = s.join(cands, "seq", "left").withColumn("matched", F.coalesce(F.col("_n") == 1, F.lit(False)))
     m = m.join(prof, "_id", "left")
@@ -63,9 +63,9 @@ def match_provider_signins(requests: DataFrame, provideraccount: DataFrame, prov
         F.col("password").alias("_pw"), F.col("max_distance").alias("_maxd"),
     )
     cond = (F.lower(s["email"]) == acc["_lemail"]) & (s["password"] == acc["_pw"])
-    cands = s.join(acc, cond).groupBy("seq").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("_acc").alias("_acc"), F.first("_pid").alias("_pid"), F.first("_maxd").alias("_maxd")
-    )
+    pairs = s.select("seq", "email", "password").join(acc, cond)
+    counts = pairs.groupBy("seq").agg(F.count(F.lit(1)).alias("_n"))
+    cands = pairs.join(counts, "seq").where(F.col("_n") == 1).select("seq", "_n", "_acc", "_pid", "_maxd")
     p = providerdata.select(F.col("id").alias("_pid"), F.col("nama").alias("_nama"), F.col("phone_number").alias("_phone"), F.col("jasa_id").alias("_jasa"))
     k = kategorijasa.select(F.col("id").alias("_jasa"), F.col("jenis").alias("_jenis"))
     m = s.join(cands, "seq", "left").withColumn("matched", F.coalesce(F.col("_n") == 1, F.lit(False)))

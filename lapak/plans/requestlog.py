@@ -227,7 +227,11 @@ def takes_body(route: str) -> bool:
 
 
 def parsed_requests(log: DataFrame) -> DataFrame:
-    """One typed, validated row per distinct ``seq`` of the raw request log."""
+    """One typed, validated row per distinct ``seq`` of the raw request log.
+
+    Rows sharing a ``seq`` are identical redeliveries and are dropped on
+    ``seq`` alone (in a stream, the de-duplication state holds only keys).
+    """
     one = log.dropDuplicates(["seq"])
     rel = F.when(F.col("path").startswith(API_PREFIX), F.expr(f"substring(path, {len(API_PREFIX) + 1})")).otherwise(
         F.col("path")
