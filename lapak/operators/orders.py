@@ -410,3 +410,51 @@ SELECT o.id AS order_id, o.provider_id, o.user_id, s.status, l.last_event_date,
 FROM ordervendor o JOIN s ON s.order_id = o.id JOIN l ON l.order_id = o.id
 WHERE s.status BETWEEN 0 AND 5 AND l.last_event_date <= 1498867200 - 3600 * 24
 """
+
+ORDER_COMPLETE_DATES_SQL = """
+SELECT id AS event_id, order_id, status, date AS complete_date FROM ordervendorjourney WHERE status IN (6, 7)
+"""
+
+PROVIDER_ORDER_HISTORY_SQL = """
+WITH t AS (""" + ORDER_TOTALS_SQL + """), s AS (""" + ORDER_STATUS_SQL + """),
+c AS (SELECT order_id, date AS complete_date FROM ordervendorjourney WHERE status IN (6, 7)),
+r AS (
+  SELECT o.provider_id, o.id, o.destination, o.destination_lat AS latitude, o.destination_long AS longitude,
+         o.order_date, u.user_id AS customer_id, u.full_name AS customer_name, u.address AS customer_domisili,
+         k.id AS jasa_id, k.jenis AS jasa_name, t.total_price AS price, s.status,
+         COALESCE(c.complete_date, 0) AS complete_date, u.phone_number, o.destination_desc, o.notes
+  FROM ordervendor o JOIN providerdata p ON o.provider_id = p.id JOIN kategorijasa k ON k.id = p.jasa_id
+  JOIN t ON t.order_id = o.id JOIN s ON s.order_id = o.id JOIN userprofile u ON u.user_id = o.user_id
+  LEFT JOIN c ON c.order_id = o.id)
+SELECT provider_id,
+       CAST(row_number() OVER (PARTITION BY provider_id ORDER BY order_date, id, complete_date) AS INTEGER) AS rank,
+       id, destination, latitude, longitude, order_date, customer_id, customer_name, customer_domisili, jasa_id,
+       jasa_name, price, status, complete_date, phone_number, destination_desc, notes
+FROM r
+"""
+
+PROVIDER_ACTIVITY_SQL = """
+WITH q AS (""" + JOB_QUEUE_SQL + """)
+SELECT p.id AS provider_id,
+       (SELECT COUNT(*) FROM q WHERE q.provider_id = p.id) AS job_que,
+       (SELECT COUNT(*) FROM providerrating r WHERE r.provider_id = p.id) AS rate_review
+FROM providerdata p
+"""
+
+PROVIDER_QUICK_INFO_SQL = """
+WITH h AS (""" + PROVIDER_ORDER_HISTORY_SQL + """)
+SELECT p.id AS provider_id,
+       (SELECT COUNT(*) FROM providerpricelist x WHERE x.provider_id = p.id) AS count_jasa,
+       (SELECT COUNT(DISTINCT h.id) FROM h WHERE h.provider_id = p.id) AS count_order,
+       (SELECT COUNT(*) FROM providerrating r WHERE r.provider_id = p.id) AS count_review
+FROM providerdata p
+"""
+
+SNAPSHOT_REFERENCE_AUDIT_SQL = " UNION ALL ".join(
+    f"""(SELECT '{child}.{col}->{parent}.{key}' AS relation, COUNT(*) AS child_rows,
+        COUNT(*) FILTER (WHERE c.{col} IS NULL) AS null_refs,
+        COUNT(*) FILTER (WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS dangling,
+        COUNT(DISTINCT c.{col}) FILTER (WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS distinct_dangling
+       FROM {child} c)"""
+    for child, col, parent, key in REFERENCES
+)

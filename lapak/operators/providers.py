@@ -228,3 +228,18 @@ SELECT a.id AS requested_id, COALESCE(u.user_id, 0) AS user_id,
        COALESCE(u.gender, '') AS gender
 FROM useraccount a LEFT JOIN userprofile u ON u.user_id = a.id
 """
+
+LIST_CATEGORIES_SQL = "SELECT id, jenis FROM kategorijasa"
+
+DUPLICATE_REGISTRATIONS_SQL = """
+SELECT lower(trim(email)) AS email_key, COUNT(*) AS providers, list_sort(list(id)) AS ids,
+       list_sort(list(DISTINCT nama) FILTER (WHERE nama IS NOT NULL)) AS names
+FROM providerdata WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+RATING_ONCE_VIOLATIONS_SQL = """
+SELECT provider_id, user_id, COUNT(*) AS ratings, MIN(id) AS first_id, list_sort(list(id))[2:] AS other_ids
+FROM providerrating WHERE provider_id IS NOT NULL AND user_id IS NOT NULL
+GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""

@@ -22,4 +22,12 @@ ORACLE_SQL: dict[str, str] = {
     "category_demand_report": orders.CATEGORY_DEMAND_SQL,
     "top_providers_by_revenue": orders.TOP_PROVIDERS_SQL,
     "stale_open_orders": orders.STALE_OPEN_ORDERS_SQL,
+    "order_complete_dates": orders.ORDER_COMPLETE_DATES_SQL,
+    "provider_order_history": orders.PROVIDER_ORDER_HISTORY_SQL,
+    "provider_activity": orders.PROVIDER_ACTIVITY_SQL,
+    "provider_quick_info": orders.PROVIDER_QUICK_INFO_SQL,
+    "snapshot_reference_audit": orders.SNAPSHOT_REFERENCE_AUDIT_SQL,
+    "list_categories": providers.LIST_CATEGORIES_SQL,
+    "duplicate_provider_registrations": providers.DUPLICATE_REGISTRATIONS_SQL,
+    "rating_once_violations": providers.RATING_ONCE_VIOLATIONS_SQL,
 }
