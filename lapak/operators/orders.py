@@ -119,7 +119,10 @@ def provider_order_history(
 ) -> DataFrame:
     """Order history of every provider with customer details, by order date."""
     rows = status_band(provider_history_rows(orders, lines, events, providerdata, kategorijasa, userprofile), lower_than, greater_than)
-    ranked = rank_within(rows, ["provider_id"], [F.col("order_date").asc(), F.col("id").asc(), F.col("complete_date").asc()])
+    # Ascending with NULLs last, as the marketplace database sorts.
+    ranked = rank_within(
+        rows, ["provider_id"], [F.col("order_date").asc_nulls_last(), F.col("id").asc(), F.col("complete_date").asc()]
+    )
     return ranked.select("provider_id", "rank", *[c for c in rows.columns if c != "provider_id"])
 
 

@@ -500,7 +500,7 @@ def answer_provider_order_requests(spark: SparkSession, root: str) -> DataFrame:
     )
     reqs = _history_requests(t, "GET /provider/order/me")
     rows = reqs.join(hist, reqs["actor_id"] == hist["provider_id"]).where(orders.status_band_col(F.col("_lt"), F.col("_gt")))
-    ranked = rank_within(rows, ["seq"], [F.col("order_date").asc(), F.col("id").asc(), F.col("complete_date").asc()])
+    ranked = rank_within(rows, ["seq"], [F.col("order_date").asc_nulls_last(), F.col("id").asc(), F.col("complete_date").asc()])
     return ranked.select("seq", "provider_id", "rank", *[c for c in hist.columns if c != "provider_id"])
 
 

@@ -11,7 +11,7 @@ from tests.conftest import duck_rows, rows_of
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
     got = rows_of(getattr(jobs, name)(spark, root))
