@@ -274,7 +274,7 @@ def parsed_requests(log: DataFrame) -> DataFrame:
 
 
 def parse_request_log(log: DataFrame) -> DataFrame:
-    """The request log's contract view: seq, ts, route, path_id, actor, verdict."""
+    """The request log as published: seq, ts, route, path_id, actor, verdict."""
     return parsed_requests(log).select(
         "seq", "ts", "route", "path_id", "actor_role", "actor_id", "accepted", "reason"
     )
