@@ -95,7 +95,7 @@ def _joined(row: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (start[1:] > stop[:-1])
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(row)) - 1
+    last = np.append(first[1:], len(row))[: len(first)] - 1
     return row[first], start[first], stop[last] - start[first]
 
 
@@ -199,7 +199,8 @@ def repeated_ranges(texts: DataFrame, unit: Unit, matcher: Matcher) -> DataFrame
         .withColumn("open", F.expr("shared and not again and not settled"))
     )
     todo = runs.groupBy(ROW).agg(F.collect_list(F.struct("start", "n", "key", "open")).alias("todo"))
-    cut = texts.select(ROW, "text").join(todo, ROW).select(ROW, "text", "todo").mapInArrow(_cut(unit), _ddl(_CUT))
+    # All columns, as the caller joins the same texts again: so both joins read one shuffle.
+    cut = texts.join(todo, ROW).mapInArrow(_cut(unit), _ddl(_CUT))
     found = cut.repartition("key").sortWithinPartitions("key").mapInArrow(_match(matcher), _ddl(_RANGE))
     return found.groupBy(ROW).agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 
