@@ -22,6 +22,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _BYTE_CODES = np.random.default_rng(20240131).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -62,6 +63,10 @@ class Block:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def lower(self) -> Block:
+        """The same texts with A to Z in lower case."""
+        return Block(self.first, _LOWER[self.data], self.offsets)
+
     def byte_codes(self) -> np.ndarray:
         return _BYTE_CODES[self.data]
 
