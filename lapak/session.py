@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lapak") -> SparkSession:
-    """Session with the settings the jobs assume: UTC, AQE on, UI off."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lapak", checkpoint_dir: str | None = None) -> SparkSession:
+    """Session with the settings the jobs assume: UTC, AQE on, UI off; ``checkpoint_dir`` is one that all executors share."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -29,21 +31,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the session names in ``spark.checkpoint.dir``; if unset, one in the warehouse.
 
-    Jobs that cut lineage or keep streaming state write below it.  When the
-    setting is absent (a local test run) a fresh folder under the system
-    temporary directory is set once for the session.
+    Jobs that cut lineage, publish tables or keep streaming state write below
+    it.  The driver and all executors have to see it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="lapak-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -54,12 +49,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)

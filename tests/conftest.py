@@ -14,8 +14,9 @@ from lapak.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app="lapak-tests")
+def spark(tmp_path_factory):
+    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("local[4]", shuffle_partitions=8, app="lapak-tests", checkpoint_dir=checkpoints)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
