@@ -32,7 +32,7 @@ SAMPLED_TEXTS = 2_000
 """Texts (about) whose words show which of them keep company; only the grouping into classes rests on them."""
 ROUNDS = (0.1, 1.0)
 """Shares of the training texts in each round of training."""
-LOT_TOKENS = 1_500_000
+LOT_TOKENS = 1_000_000
 
 END = int(mix(np.array([1], np.uint64)).view(np.int64)[0])
 """Stands for the end of a text."""
