@@ -133,18 +133,19 @@ def choose_cutoffs(labelled: DataFrame, allowed: float, risk: float) -> dict[tup
     A text is rejected if a signal is above its cutoff.  The counts by stratum,
     signal and step that reach the driver are as many for any number of rows.
     """
-    each = F.explode(F.array(*(F.struct(F.lit(k).alias("signal"), F.ceil(v * STEPS).cast("int").alias("step")) for k, v in signals().items())))
+    by_name = signals()
+    each = F.explode(F.array(*(F.struct(F.lit(k).alias("signal"), F.ceil(v * STEPS).cast("int").alias("step")) for k, v in by_name.items())))
     hist: dict = defaultdict(lambda: np.zeros((2, STEPS + 1), np.int64))
     kept = labelled.where("quality in (0, 1)").where((F.col("n_words") >= MIN_WORDS) & ~_repetitive())
     for r in kept.select(_stratum().alias("stratum"), "quality", each.alias("x")).groupBy("stratum", "x.signal", "x.step", "quality").count().collect():
         hist[r.stratum, r.signal][r.quality, r.step] += r["count"]
-    tests = (len(BANDS) + 1) * len(signals())
+    tests = (len(BANDS) + 1) * len(by_name)
     cutoffs = {}
     for key, counts in sorted(hist.items()):
         bad, good = (counts[q].sum() - np.cumsum(counts[q]) for q in (0, 1))  # rejected if the cutoff is this step
         best = 0.0
         for step in range(STEPS - 1, 0, -1):
-            if not few_rejected(int(good[step]), int(counts[1].sum()), allowed / len(signals()), risk / tests):
+            if not few_rejected(int(good[step]), int(counts[1].sum()), allowed / len(by_name), risk / tests):
                 break
             gain = bad[step] / max(1, counts[0].sum()) - good[step] / counts[1].sum()
             if gain > best + 1e-12:
