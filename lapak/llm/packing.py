@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 GROUPS = 1024
 SHARD_DOCS = 50_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 _PLAIN = regex.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -70,7 +70,9 @@ class WordTokens:
         plain, other = {}, []
         for word in new:
             text = word.decode()
-            if self._parts is not None and b"<|" not in word and _PLAIN.fullmatch(text):
+            if self._parts is not None and word.isalpha():
+                plain[word] = (text.lower(),)
+            elif self._parts is not None and b"<|" not in word and _PLAIN.fullmatch(text):
                 plain[word] = _SPLIT.findall(text.lower())
             else:
                 other.append(word)
