@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 ADDED = ("size", "source_size", "target", "taken", "finish")
 
 

@@ -76,13 +76,14 @@ class WordTokens:
                 plain[word] = _SPLIT.findall(text.lower())
             else:
                 other.append(word)
-        parts = list({p for ps in plain.values() for p in ps})
-        ids: dict[str, bytes] = {}
+        known = self._known
+        parts = list({p for ps in plain.values() for p in ps if p.encode() not in known})
         for low in range(0, len(parts), 200):
             some = parts[low : low + 200]
             found = np.array(self._parts.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ids |= zip(some, (x.tobytes() for x in np.split(found, np.flatnonzero(self._last[found])[:-1] + 1)))
-        self._known |= {w: b"".join([ids[p] for p in ps]) for w, ps in plain.items()}
+            data, ends = found.tobytes(), (4 * np.flatnonzero(self._last[found]) + 4).tolist()
+            known |= {p.encode(): data[a:b] for p, a, b in zip(some, [0, *ends], ends)}
+        known |= {w: b"".join([known[p.encode()] for p in ps]) for w, ps in plain.items()}
         found = self._whole.encode_batch([w.decode() for w in other], add_special_tokens=False)
         self._known |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(other, found)}
 
