@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapak.functions.values import blank_default
+from lapak.functions.values import STATUS_CANCELLED, blank_default
 
 GALLERY_T = "array<struct<id:bigint,provider_id:bigint,image:string>>"
 PRICE_T = (
@@ -146,3 +146,28 @@ def user_order_detail(
         "order_id", "provider_id", "provider_name", "provider_address", "provider_type", "phone_number", "provider_bg_images",
         F.coalesce(j, F.array().cast(JOURNEY_T)).alias("journey"), F.coalesce(it, F.array().cast(ITEMS_T)).alias("items"),
     )
+
+
+def rows_by_provider(rows: DataFrame, name: str) -> DataFrame:
+    """All rows of each provider with every column as stored, ordered by id, as the array ``name``."""
+    return _children(rows, "provider_id", rows.columns, name).withColumnRenamed("_key", "provider_id")
+
+
+def provider_order_detail(history: DataFrame, lines: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Provider's order detail: an order of its history (one row each) with its cancellation and items.
+
+    Only a cancelled order tells who cancelled it: the order's first cancel.
+    """
+    fields = ["jasa_id", "service_name", "service_price", "qty", "modified_date"]
+    items = _children(lines, "order_id", ["id", *fields], "_items").withColumnRenamed("_key", "order_id")
+    first = cancels.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min_by(F.struct("canceled_by", "message"), "id").alias("_c"))
+    rows = history.withColumnRenamed("id", "order_id").join(items, "order_id", "left").join(first, "order_id", "left")
+    cancelled = F.coalesce(F.col("status") == STATUS_CANCELLED, F.lit(False))
+    listed = F.transform("_items", lambda e: F.struct(*(e[f].alias(f) for f in fields)))
+    return rows.select(
+        "order_id", "provider_id", "destination", "latitude", "longitude", "order_date", "customer_id", "customer_name",
+        "customer_domisili", "jasa_id", "jasa_name", "price", "status", "complete_date", cancelled.alias("is_canceled"),
+        F.when(cancelled, F.coalesce("_c.canceled_by", F.lit(0))).otherwise(0).cast("int").alias("canceled_by"),
+        F.when(cancelled, F.coalesce("_c.message", F.lit(""))).otherwise("").alias("message"),
+        "phone_number", "destination_desc", "notes", F.coalesce(listed, F.array().cast(ITEMS_T)).alias("items"),
+    )

@@ -63,12 +63,14 @@ def status_band_col(lower_than: Column, greater_than: Column) -> Column:
     )
 
 
-def _history_base(orders: DataFrame, lines: DataFrame, events: DataFrame, providerdata: DataFrame, kategorijasa: DataFrame) -> DataFrame:
+def _history_base(orders: DataFrame, lines: DataFrame, events: DataFrame, providerdata: DataFrame, kategorijasa: DataFrame, one_date: bool = False) -> DataFrame:
     p = providerdata.select(F.col("id").alias("vendor_id"), F.col("nama").alias("vendor_name"), F.col("jasa_id").alias("_pj"))
     k = kategorijasa.select(F.col("id").alias("jasa_id"), F.col("jenis").alias("jasa_name"))
     totals = order_totals(lines).select(F.col("order_id").alias("id"), F.col("total_price").alias("price"))
     status = order_status(events).select(F.col("order_id").alias("id"), "status")
     done = order_complete_dates(events).select(F.col("order_id").alias("id"), "complete_date")
+    if one_date:
+        done = done.groupBy("id").agg(F.max("complete_date").alias("complete_date"))
     return (
         orders.join(p, orders["provider_id"] == p["vendor_id"])
         .join(k, F.col("_pj") == F.col("jasa_id"))
@@ -97,14 +99,15 @@ def user_order_history(
 
 
 def provider_history_rows(
-    orders: DataFrame, lines: DataFrame, events: DataFrame, providerdata: DataFrame, kategorijasa: DataFrame, userprofile: DataFrame
+    orders: DataFrame, lines: DataFrame, events: DataFrame, providerdata: DataFrame, kategorijasa: DataFrame, userprofile: DataFrame,
+    one_date: bool = False,
 ) -> DataFrame:
-    """Unranked, unfiltered provider order history rows."""
+    """Unranked, unfiltered provider order history rows: one per terminal event, or with ``one_date`` one per order."""
     u = userprofile.select(
         F.col("user_id").alias("customer_id"), F.col("full_name").alias("customer_name"),
         F.col("address").alias("customer_domisili"), F.col("phone_number").alias("_u_phone"),
     )
-    base = _history_base(orders, lines, events, providerdata, kategorijasa)
+    base = _history_base(orders, lines, events, providerdata, kategorijasa, one_date)
     return base.join(u, base["user_id"] == u["customer_id"]).select(
         "provider_id", "id", "destination", F.col("destination_lat").alias("latitude"),
         F.col("destination_long").alias("longitude"), "order_date", "customer_id", "customer_name",
@@ -126,6 +129,19 @@ def provider_order_history(
     return ranked.select("provider_id", "rank", *[c for c in rows.columns if c != "provider_id"])
 
 
+def scope_to_owner(asked: DataFrame, orders: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Lines and events of the orders of those who ``asked`` (``actor_role``, ``actor_id``), once per owner."""
+    owners = asked.where(F.col("actor_id").isNotNull()).distinct()
+    owned = [
+        orders.select(F.lit(role).alias("role"), F.col(column).alias("owner_id"), F.col("id").alias("order_id")).join(
+            owners.where(F.col("actor_role") == role).select(F.col("actor_id").alias("owner_id")), "owner_id", "left_semi"
+        )
+        for role, column in (("user", "user_id"), ("provider", "provider_id"))
+    ]
+    parts = lines.select(F.lit("line").alias("kind"), "id", "order_id").union(events.select(F.lit("event").alias("kind"), "id", "order_id"))
+    return owned[0].unionByName(owned[1]).join(parts, "order_id").select("role", "owner_id", "kind", "id", "order_id")
+
+
 def job_queue_rows(orders: DataFrame, events: DataFrame, userprofile: DataFrame, providerdata: DataFrame, kategorijasa: DataFrame) -> DataFrame:
     """Open orders (current status < 6) with customer name and category."""
     u = userprofile.select(F.col("user_id"), F.col("full_name").alias("customer_name"))

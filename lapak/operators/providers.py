@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapak.functions.text import strip_space
 from lapak.functions.values import zero_default
 
 
@@ -143,7 +144,7 @@ def user_profiles(useraccount: DataFrame, userprofile: DataFrame) -> DataFrame:
 
 def duplicate_provider_registrations(providerdata: DataFrame) -> DataFrame:
     """Providers registered more than once under one e-mail (trimmed, lower case)."""
-    key = F.lower(F.trim(F.col("email")))
+    key = F.lower(strip_space(F.col("email")))
     return (
         providerdata.where(F.col("email").isNotNull())
         .withColumn("email_key", key)
@@ -232,9 +233,9 @@ FROM useraccount a LEFT JOIN userprofile u ON u.user_id = a.id
 LIST_CATEGORIES_SQL = "SELECT id, jenis FROM kategorijasa"
 
 DUPLICATE_REGISTRATIONS_SQL = """
-SELECT lower(trim(email)) AS email_key, COUNT(*) AS providers, list_sort(list(id)) AS ids,
+SELECT lower(regexp_replace(email, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS email_key, COUNT(*) AS providers, list_sort(list(id)) AS ids,
        list_sort(list(DISTINCT nama) FILTER (WHERE nama IS NOT NULL)) AS names
-FROM providerdata WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+FROM providerdata WHERE email IS NOT NULL AND regexp_replace(email, '[\\s\\p{Z}]+', '', 'g') <> ''
 GROUP BY 1 HAVING COUNT(*) >= 2
 """
 

@@ -115,6 +115,19 @@ def bearer_token(authorization: Column) -> Column:
     return F.when((F.length(h) > 7) & (F.upper(F.substring(h, 1, 7)) == "BEARER "), F.substring(h, 8, 1 << 30))
 
 
+def with_tokens_in_use(sessions: DataFrame, log: DataFrame, owner: str, hours: int) -> DataFrame:
+    """``sessions`` and those that only the log tells of.
+
+    The log names the owner to whom the gateway resolved a token.  A token that
+    no session has, with one owner in all the log, is taken as issued at its
+    first use.
+    """
+    used = log.select(bearer_token(F.col("authorization")).alias("auth_token"), owner, "ts").where(F.col("auth_token").isNotNull() & F.col(owner).isNotNull())
+    used = used.groupBy("auth_token").agg(F.min(owner).alias(owner), F.max(owner).alias("_last"), F.min("ts").alias("_ts"))
+    fresh = used.where(F.col(owner) == F.col("_last")).join(sessions.select("auth_token"), "auth_token", "left_anti")
+    return sessions.unionByName(fresh.select(F.lit(None).cast("bigint").alias("id"), owner, "auth_token", epoch_offset(F.col("_ts"), hours).cast("bigint").alias("expired_date")))
+
+
 def attribute_requests(log: DataFrame, authtoken: DataFrame, authtokenprovider: DataFrame, token_roles: DataFrame) -> DataFrame:
     """Label each request's bearer token: missing, invalid, expired or ok.
 
@@ -155,19 +168,23 @@ def renew_tokens(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply matched sign-ins to the session tables.
 
-    A customer gets a new token (valid 48 h from the sign-in) when it has
-    none valid at that moment; a provider only when it has none (24 h).
-    Token text is an opaque stand-in derived from the account and time.
+    A customer gets a new token (valid 48 h from the sign-in) at every sign-in,
+    in arrival order, at which none is valid; a provider only when it has none
+    (24 h).  Token text is an opaque stand-in derived from the account and time.
     Returns the new (authtoken, authtokenprovider) tables.
     """
-    us = user_signins.where("matched").select("seq", "ts", "user_id")
-    last_valid = authtoken.groupBy("user_id").agg(F.max("expired_date").alias("_valid_until"))
-    us = us.join(last_valid, "user_id", "left")
-    # A customer needs a token when none covers the sign-in time; one token
-    # is issued per customer and run, at its first such sign-in.
-    need = us.where(F.col("_valid_until").isNull() | (F.col("ts") >= F.col("_valid_until")))
-    first = need.groupBy("user_id").agg(F.min("seq").alias("seq"))
-    issued = need.join(first, ["user_id", "seq"])
+    us = user_signins.where("matched").groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("seq", "ts"))).alias("signins"))
+    last_valid = authtoken.groupBy("user_id").agg(F.max("expired_date").alias("_until"))
+    none = F.array().cast("array<struct<seq:bigint,ts:bigint>>")
+
+    def sign_in(state: Column, one: Column) -> Column:
+        due = state["until"].isNull() | (one["ts"] >= state["until"])
+        issued = F.struct(epoch_offset(one["ts"], 48).cast("bigint").alias("until"), F.concat(state["issued"], F.array(one)).alias("issued"))
+        return F.when(due, issued).otherwise(state)
+
+    start = F.struct(F.col("_until").cast("bigint").alias("until"), none.alias("issued"))
+    due = F.aggregate("signins", start, sign_in, lambda state: state["issued"])
+    issued = us.join(last_valid, "user_id", "left").select("user_id", F.explode(due).alias("one")).select("user_id", "one.seq", "one.ts")
     new_user = append_ids(issued, "seq", "id", max_value(authtoken, "id")).select(
         "id", "user_id", F.sha2(F.concat_ws(":", F.lit("u"), "user_id", "ts"), 256).alias("auth_token"),
         epoch_offset(F.col("ts"), 48).alias("expired_date"),

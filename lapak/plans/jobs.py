@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lapak.operators import changes, documents, orderflow, orders, search, sessions, traffic
 from lapak.operators import providers as prov
+from lapak.plans.requestlog import accepted
 from lapak.plans.requestlog import parse_request_log as _parse_log
 from lapak.plans.replay import Replay
 from lapak.sources.tables import Tables
@@ -377,18 +378,15 @@ def update_device_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _issued_tokens(r: Replay) -> tuple[DataFrame, DataFrame]:
-    return sessions.renew_tokens(r.user_signins, r.provider_signins, r.t.authtoken, r.t.authtokenprovider)
+    return sessions.renew_tokens(r.user_signins, r.provider_signins, r.t.usersession, r.t.providersession)
 
 
 def attribute_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Bearer-token label and owner of every logged request.
-
-    Session tables are those the log's own sign-ins issue on top of the
-    stored ones (the stored ones are empty when absent).
-    """
-    r = Replay(Tables(spark, root))
-    users, provs = _issued_tokens(r)
-    return sessions.attribute_requests(r.t.apirequest, users, provs, r.requests.select("seq", "route", "actor_role"))
+    """Bearer-token label and owner of every logged request, from the stored sessions and the tokens in use in the log."""
+    t = Tables(spark, root)
+    users = sessions.with_tokens_in_use(t.usersession, t.apirequest, "user_id", 48)
+    provs = sessions.with_tokens_in_use(t.providersession, t.apirequest, "provider_id", 24)
+    return sessions.attribute_requests(t.apirequest, users, provs, t.requests.select("seq", "route", "actor_role"))
 
 
 def expire_tokens(spark: SparkSession, root: str, now: int = 1500000000) -> DataFrame:
@@ -431,6 +429,33 @@ def user_order_detail(spark: SparkSession, root: str) -> DataFrame:
     return documents.user_order_detail(r.t.ordervendor, r.t.providerdata, r.timeline, r.t.ordervendordetail, r.images)
 
 
+def provider_order_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Provider's order detail for every order in its history."""
+    r = Replay(Tables(spark, root))
+    t = r.t
+    rows = orders.provider_history_rows(
+        t.ordervendor, t.ordervendordetail, t.ordervendorjourney, t.providerdata, t.kategorijasa, t.userprofile, one_date=True
+    )
+    return documents.provider_order_detail(rows, t.ordervendordetail, r.cancels)
+
+
+def provider_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every provider's ratings and reviews, as stored."""
+    return documents.rows_by_provider(Tables(spark, root).providerrating, "ratings")
+
+
+def provider_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every provider's price list, as stored."""
+    return documents.rows_by_provider(Tables(spark, root).providerpricelist, "prices")
+
+
+def scope_to_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines and status events of the customers and providers who asked for their history."""
+    t = Tables(spark, root)
+    asked = accepted(t.requests, "GET /order/me", "GET /provider/order/me")
+    return orders.scope_to_owner(asked.select("actor_role", "actor_id"), t.ordervendor, t.ordervendordetail, t.ordervendorjourney)
+
+
 # ---------------------------------------------------------------- request-log reports
 
 
@@ -506,8 +531,6 @@ def answer_provider_order_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_profile_views(spark: SparkSession, root: str) -> DataFrame:
     """Each logged provider-page view answered with the profile document."""
-    from lapak.plans.requestlog import accepted
-
     r = Replay(Tables(spark, root))
     views = accepted(r.requests, "GET /provider/profile/:id", "GET /provider/data/:id").select("seq", F.col("path_id").alias("id"))
     return views.join(r.profiles, "id").select("seq", *r.profiles.columns)
@@ -515,8 +538,6 @@ def answer_profile_views(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_order_detail_requests(spark: SparkSession, root: str) -> DataFrame:
     """Each logged order-detail request answered with the order's detail."""
-    from lapak.plans.requestlog import accepted
-
     r = Replay(Tables(spark, root))
     detail = documents.user_order_detail(r.t.ordervendor, r.t.providerdata, r.timeline, r.t.ordervendordetail, r.images)
     reqs = accepted(r.requests, "GET /order/detail/:id").select("seq", F.col("path_id").alias("order_id"))

@@ -11,13 +11,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from lapak.operators import changes, orderflow, orders, providers, sessions
+from lapak.session import checkpoint_root
 from lapak.sources.tables import Tables
 
 
 class Replay:
     def __init__(self, tables: Tables):
         self.t = tables
-        self.requests = tables.requests
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """The parsed log, written once for the many tables derived from it."""
+        checkpoint_root(self.t.spark)
+        return self.t.requests.checkpoint()
 
     # orders, events and cancels
     @cached_property

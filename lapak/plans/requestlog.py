@@ -226,6 +226,12 @@ def takes_body(route: str) -> bool:
     return route in ROUTE_FIELDS
 
 
+def _one_value(body: Column) -> Column:
+    """The JSON value of a body; NULL unless the whole body is exactly one value."""
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parsed_requests(log: DataFrame) -> DataFrame:
     """One typed, validated row per distinct ``seq`` of the raw request log.
 
@@ -245,7 +251,7 @@ def parsed_requests(log: DataFrame) -> DataFrame:
         "query",
         "user_id",
         "provider_id",
-        F.try_parse_json(F.col("body")).alias("v"),
+        _one_value(F.col("body")).alias("v"),
     )
     role = _role(F.col("route"))
     path_id = F.when(F.col("_raw_id").rlike(DECIMAL_INT), F.col("_raw_id").try_cast("bigint"))

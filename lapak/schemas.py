@@ -92,6 +92,9 @@ APIREQUEST_DDL = (
 
 SCHEMAS: dict[str, StructType] = {name: _ddl(ddl) for name, ddl in TABLE_DDL.items()}
 SCHEMAS["apirequest"] = _ddl(APIREQUEST_DDL)
+#: Sessions in force at the start of the log.
+SCHEMAS["usersession"] = SCHEMAS["authtoken"]
+SCHEMAS["providersession"] = SCHEMAS["authtokenprovider"]
 
 
 def schema(name: str) -> StructType:

@@ -9,8 +9,6 @@ pushdown still reach the Parquet scan, because the typed read is a plain
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,19 +71,12 @@ class Tables:
             return self.get(name)
         raise AttributeError(name)
 
-    @cached_property
+    @property
     def requests(self) -> DataFrame:
-        """The parsed request log (one row per distinct ``seq``).
-
-        Many jobs read it several times (per route, and for the small id
-        statistics of appended rows), so it is persisted once per table set,
-        spilling to disk when memory is short.
-        """
-        from pyspark import StorageLevel
-
+        """The parsed request log: one row per distinct ``seq``, read anew for each plan."""
         from lapak.plans.requestlog import parsed_requests
 
-        return parsed_requests(self.get("apirequest")).persist(StorageLevel.MEMORY_AND_DISK)
+        return parsed_requests(self.get("apirequest"))
 
 
 def load_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

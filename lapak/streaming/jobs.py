@@ -154,7 +154,6 @@ def outbox_stream(spark: SparkSession, root: str, log_path: str, sink: str, file
         earlier = appended(spark, f"{sink}/out", with_batch_id(OUTBOX_T))
         earlier = earlier.where(F.col("batch_id") < batch_id).select("role", "seq")
         rows.join(earlier, ["role", "seq"], "left_anti").write.mode("overwrite").parquet(batch_folder(f"{sink}/out", batch_id))
-        tables.requests.unpersist()
 
     run(read_stream(spark, log_path, "apirequest", files_per_batch), sink, "append", process)
     return appended(spark, f"{sink}/out", OUTBOX_T)
@@ -177,7 +176,6 @@ def apply_changes_stream(spark: SparkSession, root: str, log_path: str, sink: st
         tables = Tables(spark, root, {"apirequest": log})
         for name, df in new_tables(tables).items():
             df.write.mode("overwrite").parquet(table_path(version, name))
-        tables.requests.unpersist()
         spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("overwrite").json(f"{version}/{MARKER}")
 
     run(read_stream(spark, log_path, "apirequest", files_per_batch), sink, "append", process)
