@@ -73,7 +73,7 @@ class OrdinalModel:
             gap = np.maximum(high - low, 1e-9)
             slope = 1 - high - low
             rise = np.bincount(grades, -high * (1 - high) / gap, minlength=top + 1)[:top] + np.bincount(grades, low * (1 - low) / gap, minlength=top + 1)[1:]
-            gradient = np.concatenate([-np.bincount(feature, -slope[text], minlength=size) + 0.5 * values[:size], rise]) / len(grades)
+            gradient = np.concatenate([-np.bincount(feature, -slope[text], minlength=size) + 0.05 * values[:size], rise]) / len(grades)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             values -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

@@ -23,7 +23,8 @@ def test_grades_in_order(spark):
     assert grade_toxicity(table.limit(0), table, "grade").count() == 0
 
 
-def test_held_out_labels(spark, sf01):
-    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+def test_held_out_labels(spark, data_dir):
+    # The smaller tables label only a few dozen toxic texts, in four languages.
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     out = grade_toxicity(docs, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0").withColumnRenamed("toxic", "label"), "doc_id").collect()
     assert sum(x.toxic == (x.label == 1) for x in out) >= 0.95 * len(out)
