@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions.ids import append_ids, max_value
+from lapak.functions.presence import ADDED, exists_at, since
 from lapak.plans.requestlog import accepted, body_double, body_int, body_long, body_str
 
 
@@ -117,31 +118,38 @@ def register_providers(requests: DataFrame, providerdata: DataFrame, provideracc
 
 
 def registered_provider_rows(registered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(providerdata rows, provideraccount rows) of registrations."""
+    """(providerdata rows, provideraccount rows) of registrations, with the request that added them."""
     data = registered.select(
         F.col("provider_id").alias("id"), "nama", "email", "phone_number", "jasa_id", "alamat", "provinsi", "kabupaten",
         "kelurahan", "kode_pos", "dokumen", "join_date", "modified_date", F.lit(None).cast("string").alias("additional_info"),
+        F.col("seq").alias(ADDED),
     )
     accounts = registered.select(
         F.col("account_id").alias("id"), "provider_id", "email", F.lit(None).cast("string").alias("password"),
         F.lit(None).cast("string").alias("device_token"), F.lit(0).cast("bigint").alias("status"),
-        F.lit(0).cast("bigint").alias("approved"), F.lit(None).cast("bigint").alias("max_distance"),
+        F.lit(0).cast("bigint").alias("approved"), F.lit(None).cast("bigint").alias("max_distance"), F.col("seq").alias(ADDED),
     )
     return data, accounts
 
 
 def update_provider_data(requests: DataFrame, providerdata: DataFrame, provideraccount: DataFrame) -> DataFrame:
-    """Provider rows touched by a name or info edit, with their final values.
+    """Provider rows touched by a name or info edit, with their final values."""
+    return edited_providers(requests, providerdata, provideraccount, "inner").select("id", "nama", "additional_info")
+
+
+def edited_providers(requests: DataFrame, providerdata: DataFrame, provideraccount: DataFrame, how: str = "left") -> DataFrame:
+    """``providerdata`` after all name and info edits ("inner": only the rows touched).
 
     A name edit applies only when the provider has an account; an info edit
     always applies.  ``modified_date`` is untouched.
     """
-    with_account = provideraccount.select(F.col("provider_id").alias("_pid")).distinct().withColumn("_acc", F.lit(True))
+    seq = F.col("seq")
     reqs = accepted(requests, "PUT /provider/edit", "PUT /provider/info").select(
         "seq", "route", F.col("actor_id").alias("id"), body_str("nama").alias("_nama"), body_str("additional_info").alias("_info")
     )
-    reqs = reqs.join(with_account, reqs["id"] == with_account["_pid"], "left")
-    is_name = (F.col("route") == "PUT /provider/edit") & F.col("_acc").isNotNull()
+    reqs = reqs.join(since(providerdata, "id", "_d"), F.col("id") == F.col("_d")).where(exists_at(seq, "_d"))
+    reqs = reqs.join(since(provideraccount, "provider_id", "_a"), F.col("id") == F.col("_a"), "left")
+    is_name = (F.col("route") == "PUT /provider/edit") & exists_at(seq, "_a")
     is_info = F.col("route") == "PUT /provider/info"
     per = reqs.where(is_name | is_info).groupBy("id").agg(
         _last(F.col("_nama"), is_name).alias("_nama"),
@@ -149,11 +157,11 @@ def update_provider_data(requests: DataFrame, providerdata: DataFrame, providera
         _last(F.col("_info"), is_info).alias("_info"),
         F.max(is_info.cast("int")).alias("_has_info"),
     )
-    return providerdata.join(per, "id").select(
-        "id",
-        F.when(F.col("_has_name") == 1, F.col("_nama")).otherwise(F.col("nama")).alias("nama"),
-        F.when(F.col("_has_info") == 1, F.col("_info")).otherwise(F.col("additional_info")).alias("additional_info"),
-    )
+    edited = {
+        "nama": F.when(F.col("_has_name") == 1, F.col("_nama")).otherwise(F.col("nama")).alias("nama"),
+        "additional_info": F.when(F.col("_has_info") == 1, F.col("_info")).otherwise(F.col("additional_info")).alias("additional_info"),
+    }
+    return providerdata.join(per, "id", how).select(*[edited.get(c, F.col(c)) for c in providerdata.columns])
 
 
 ACCOUNT_WRITES = {
@@ -165,8 +173,16 @@ ACCOUNT_WRITES = {
 }
 
 
+ACCOUNT_COLUMNS = ("status", "approved", "max_distance")
+
+
 def update_provider_account(requests: DataFrame, provideraccount: DataFrame) -> DataFrame:
-    """Accounts changed by approvals, online switches and distance settings.
+    """Accounts changed by approvals, online switches and distance settings."""
+    return edited_accounts(requests, provideraccount, "inner").select("id", "provider_id", *ACCOUNT_COLUMNS)
+
+
+def edited_accounts(requests: DataFrame, provideraccount: DataFrame, how: str = "left") -> DataFrame:
+    """``provideraccount`` after approvals, online switches and distance settings ("inner": only rows touched).
 
     Every account of the provider changes; each column keeps its last write.
     """
@@ -180,15 +196,14 @@ def update_provider_account(requests: DataFrame, provideraccount: DataFrame) ->
         value = F.when(is_r, body_long("max_distance") if v is None else F.lit(v).cast("bigint")).otherwise(value)
         column = F.when(is_r, F.lit(col)).otherwise(column)
     reqs = accepted(requests, *ACCOUNT_WRITES).select("seq", target.alias("provider_id"), column.alias("_col"), value.alias("_val"))
+    known = since(provideraccount, "provider_id", "_a")
+    reqs = reqs.join(known, F.col("provider_id") == F.col("_a")).where(exists_at(F.col("seq"), "_a"))
     per = reqs.groupBy("provider_id").agg(
-        *[_last(F.col("_val"), F.col("_col") == c).alias(f"_{c}") for c in ("status", "approved", "max_distance")],
-        *[F.max((F.col("_col") == c).cast("int")).alias(f"_has_{c}") for c in ("status", "approved", "max_distance")],
-    )
-    out = provideraccount.join(per, "provider_id")
-    return out.select(
-        "id", "provider_id",
-        *[F.when(F.col(f"_has_{c}") == 1, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in ("status", "approved", "max_distance")],
+        *[_last(F.col("_val"), F.col("_col") == c).alias(f"_{c}") for c in ACCOUNT_COLUMNS],
+        *[F.max((F.col("_col") == c).cast("int")).alias(f"_has_{c}") for c in ACCOUNT_COLUMNS],
     )
+    edited = {c: F.when(F.col(f"_has_{c}") == 1, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in ACCOUNT_COLUMNS}
+    return provideraccount.join(per, "provider_id", how).select(*[edited.get(c, F.col(c)) for c in provideraccount.columns])
 
 
 # ---------------------------------------------------------------- prices
@@ -261,15 +276,16 @@ def add_ratings(requests: DataFrame, providerdata: DataFrame, ratings: DataFrame
         "seq", body_long("provider_id").alias("provider_id"), F.col("actor_id").alias("user_id"),
         body_long("user_rating").alias("user_rating"),
     )
-    known = providerdata.select(F.col("id").alias("_p")).distinct().withColumn("_known", F.lit(True))
+    known = since(providerdata, "id", "_p")
     rated = ratings.select(F.col("provider_id").alias("_rp"), F.col("user_id").alias("_ru")).distinct().withColumn("_rated", F.lit(True))
     reqs = reqs.join(known, reqs["provider_id"] == known["_p"], "left").join(
         rated, (reqs["provider_id"] == rated["_rp"]) & (reqs["user_id"] == rated["_ru"]), "left"
     )
-    live = reqs.where(F.col("_known").isNotNull() & F.col("_rated").isNull())
+    reqs = reqs.withColumn("_known", exists_at(F.col("seq"), "_p"))
+    live = reqs.where(F.col("_known") & F.col("_rated").isNull())
     first = live.groupBy("provider_id", "user_id").agg(F.min("seq").alias("_first"))
     reqs = reqs.join(first, ["provider_id", "user_id"], "left")
-    reason = F.when(F.col("_known").isNull(), F.lit("unknown_provider")).when(
+    reason = F.when(~F.col("_known"), F.lit("unknown_provider")).when(
         F.col("_rated").isNotNull() | (F.col("seq") != F.col("_first")), F.lit("already_rated")
     )
     out = reqs.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
@@ -357,7 +373,7 @@ def registered_user_rows(outcomes: DataFrame) -> DataFrame:
     """``useraccount`` rows of created accounts (join date one day after sign-up)."""
     return outcomes.where(F.col("outcome") == "created").select(
         F.col("user_id").alias("id"), "email", "password", "auth_mode", "device_token",
-        (F.col("ts") + F.lit(86400)).alias("join_date"),
+        (F.col("ts") + F.lit(86400)).alias("join_date"), F.col("seq").alias(ADDED),
     )
 
 
@@ -404,14 +420,18 @@ def apply_location_pings(requests: DataFrame, location: DataFrame) -> DataFrame:
     return moved.unionByName(inserted)
 
 
-def tracking_pings(requests: DataFrame, ordervendor: DataFrame) -> DataFrame:
-    """Tracking requests that match a tracking row (id = order_id = an order)."""
-    reqs = accepted(requests, "PUT /order/tracking").select(
+def tracking_requests(requests: DataFrame) -> DataFrame:
+    return accepted(requests, "PUT /order/tracking").select(
         "seq", body_long("id").alias("id"), body_long("order_id").alias("order_id"),
         body_double("latitude").alias("latitude"), body_double("longitude").alias("longitude"),
     )
-    orders = ordervendor.select(F.col("id")).distinct()
-    return reqs.where(F.col("id") == F.col("order_id")).join(orders, "id")
+
+
+def tracking_pings(requests: DataFrame, ordervendor: DataFrame) -> DataFrame:
+    """Tracking requests that match a tracking row (id = order_id = an order placed before)."""
+    reqs = tracking_requests(requests)
+    known = reqs.where(F.col("id") == F.col("order_id")).join(since(ordervendor, "id", "_o"), F.col("id") == F.col("_o"))
+    return known.where(exists_at(F.col("seq"), "_o")).select(*reqs.columns)
 
 
 def apply_tracking_pings(requests: DataFrame, ordervendor: DataFrame) -> DataFrame:

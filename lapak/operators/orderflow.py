@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions.ids import append_ids, max_value
+from lapak.functions.presence import ADDED, exists_at, since
 from lapak.functions.values import STATUS_CANCELLED, payload, provider_message, status_message
 from lapak.plans.requestlog import accepted, body_double, body_int, body_long, body_str
 
@@ -53,16 +54,16 @@ def place_orders(requests: DataFrame, provideraccount: DataFrame, useraccount: D
     """Validate new orders and number the accepted ones.
 
     Rejected with 'unknown_provider' when no account has the body's
-    provider_id, else 'unknown_user' when the customer has no account.
+    provider_id at that point, else 'unknown_user' when the customer has none.
     Accepted orders get ``max(ordervendor.id) + rank`` in ``seq`` order.
     Returns the typed request columns plus accepted, reason, order_id.
     """
     req = order_requests(requests)
-    prov = provideraccount.select(F.col("provider_id").alias("_p")).distinct().withColumn("_prov_ok", F.lit(True))
-    users = useraccount.select(F.col("id").alias("_u")).distinct().withColumn("_user_ok", F.lit(True))
+    prov, users = since(provideraccount, "provider_id", "_p"), since(useraccount, "id", "_u")
     checked = req.join(prov, req["provider_id"] == prov["_p"], "left").join(users, req["user_id"] == users["_u"], "left")
-    reason = F.when(F.col("_prov_ok").isNull(), F.lit("unknown_provider")).when(F.col("_user_ok").isNull(), F.lit("unknown_user"))
-    checked = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_p", "_u", "_prov_ok", "_user_ok")
+    seq = F.col("seq")
+    reason = F.when(~exists_at(seq, "_p"), F.lit("unknown_provider")).when(~exists_at(seq, "_u"), F.lit("unknown_user"))
+    checked = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_p", "_u", "_p_since", "_u_since")
     ok = append_ids(checked.where("accepted"), "seq", "order_id", max_value(ordervendor, "id"))
     bad = checked.where(~F.col("accepted")).withColumn("order_id", F.lit(None).cast("bigint"))
     return ok.unionByName(bad)
@@ -80,7 +81,7 @@ def new_order_rows(placed: DataFrame) -> DataFrame:
     """``ordervendor`` rows of the accepted orders."""
     return placed.where("accepted").select(
         F.col("order_id").alias("id"), "provider_id", "user_id", "destination", "destination_lat", "destination_long",
-        "destination_desc", "notes", "payment_method", F.col("ts").alias("order_date"),
+        "destination_desc", "notes", "payment_method", F.col("ts").alias("order_date"), F.col("seq").alias(ADDED),
     )
 
 
@@ -99,7 +100,7 @@ def new_order_lines(placed: DataFrame, ordervendordetail: DataFrame) -> DataFram
 def new_tracking_rows(placed: DataFrame) -> DataFrame:
     """One tracking row at (0, 0) per accepted order (id = order id)."""
     return placed.where("accepted").select(
-        F.col("order_id").alias("id"), "order_id", F.lit(0.0).alias("latitude"), F.lit(0.0).alias("longitude")
+        F.col("order_id").alias("id"), "order_id", F.lit(0.0).alias("latitude"), F.lit(0.0).alias("longitude"), F.col("seq").alias(ADDED)
     )
 
 
@@ -140,9 +141,9 @@ def cancel_candidates(requests: DataFrame, events: DataFrame, ordervendor: DataF
         "seq", body_long("order_id").alias("order_id"), body_long("journey_id").alias("journey_id"),
         body_int("canceled_by").alias("canceled_by"), body_str("message").alias("message"), F.lit("direct").alias("kind"),
     )
-    known = ordervendor.select(F.col("id").alias("_o")).distinct().withColumn("order_exists", F.lit(True))
+    known = since(ordervendor, "id", "_o")
     direct = direct.join(known, direct["order_id"] == known["_o"], "left").select(
-        *direct.columns, F.coalesce("order_exists", F.lit(False)).alias("order_exists")
+        *direct.columns, exists_at(F.col("seq"), "_o").alias("order_exists")
     )
     both = provider.unionByName(customer).withColumn("order_exists", F.lit(True))
     return both.unionByName(direct)

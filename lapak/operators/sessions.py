@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions.ids import append_ids, max_value
+from lapak.functions.presence import ADDED, exists_at, since, with_added
 from lapak.functions.values import epoch_offset
 from lapak.plans.requestlog import accepted, body_str
 
@@ -33,10 +34,12 @@ def match_user_signins(requests: DataFrame, useraccount: DataFrame, userprofile:
     Carries ``device_token`` (the request's) for token updates.
     """
     s = _signins(requests, USER_SIGNIN).withColumn("password_checked", F.col("auth_mode") == "email")
-    acc = useraccount.select(
-        F.col("id").alias("_id"), F.col("email").alias("_email"), F.col("password").alias("_pw"), F.col("auth_mode").alias("_mode")
+    acc = with_added(useraccount).select(
+        F.col("id").alias("_id"), F.col("email").alias("_email"), F.col("password").alias("_pw"), F.col("auth_mode").alias("_mode"), ADDED
+    )
+    cond = (s["email"] == acc["_email"]) & (~s["password_checked"] | (s["password"] == acc["_pw"])) & (
+        acc[ADDED].isNull() | (s["seq"] > acc[ADDED])
     )
-    cond = (s["email"] == acc["_email"]) & (~s["password_checked"] | (s["password"] == acc["_pw"]))
     pairs = s.select("seq", "email", "password", "password_checked").join(acc, cond)
     counts = pairs.groupBy("seq").agg(F.count(F.lit(1)).alias("_n"))
     cands = pairs.join(counts, "seq").where(F.col("_n") == 1).select("seq", "_n", "_id", "_email", "_mode")
@@ -94,10 +97,13 @@ def update_device_tokens(
     """
     user_upd = accepted(requests, "PUT /user/devicetoken/update").select(
         "seq", F.col("actor_id").alias("id"), body_str("device_token").alias("device_token")
-    ).join(useraccount.select("id"), "id")
+    )
+    user_upd = user_upd.join(since(useraccount, "id", "_u"), F.col("id") == F.col("_u")).where(exists_at(F.col("seq"), "_u")).select(*user_upd.columns)
     prov_upd = accepted(requests, "PUT /provider/devicetoken/update").select(
         "seq", F.col("actor_id").alias("provider_id"), body_str("device_token").alias("device_token")
-    ).join(provideraccount.select("id", "provider_id"), "provider_id").select("seq", "id", "device_token")
+    ).join(with_added(provideraccount).select("id", "provider_id", ADDED), "provider_id").where(
+        F.col(ADDED).isNull() | (F.col("seq") > F.col(ADDED))
+    ).select("seq", "id", "device_token")
     user_in = user_signins.where(F.col("matched") & (F.col("device_token") != "")).select("seq", F.col("user_id").alias("id"), "device_token")
     prov_in = provider_signins.where(F.col("matched") & (F.col("device_token") != "")).select(
         "seq", F.col("account_id").alias("id"), "device_token"

@@ -1,9 +1,9 @@
 """Applying the whole request log to all eighteen marketplace tables.
 
-Every change job runs against the stored snapshot and the parsed log; the
-new tables are written together as one new version folder and published
-by writing a marker file last, so a reader sees either the old version or
-the complete new one.  A failed run leaves no marker and publishes nothing.
+The change jobs run as one sequence in arrival order: each request sees what
+earlier ones added.  The new tables and the rejected requests are written
+together as one new version folder and published by writing a marker file
+last, so a reader sees either the old version or the complete new one.  A failed run leaves no marker and publishes nothing.
 """
 
 from __future__ import annotations
@@ -15,74 +15,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapak.operators import changes, orderflow, sessions
-from lapak.plans.replay import Replay
+from lapak.plans.replay import WholeReplay
 from lapak.schemas import MARKETPLACE_TABLES, SCHEMAS, key_column
 from lapak.sources.tables import Tables, table_path
 
 MARKER = "_PUBLISHED"
+#: Written beside the tables: requests that changed nothing, with the reason.
+REJECTED = "rejectedrequest"
 
 
-def _with_updates(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Replace rows of ``base`` by the rows of ``updates`` with the same key."""
-    return base.join(updates.select(key), key, "left_anti").unionByName(updates.select(*base.columns))
+def _with_device_tokens(accounts: DataFrame, tokens: DataFrame, role: str) -> DataFrame:
+    """``accounts`` with the device tokens that the log wrote for this role."""
+    new = tokens.where(F.col("role") == role).select("id", F.col("device_token").alias("_tok"), F.lit(True).alias("_w"))
+    token = F.when(F.col("_w"), F.col("_tok")).otherwise(F.col("device_token"))
+    return accounts.join(new, "id", "left").withColumn("device_token", token).drop("_tok", "_w")
 
 
 def new_tables(tables: Tables) -> dict[str, DataFrame]:
-    """The eighteen tables after the whole log, as lazy DataFrames."""
-    r = Replay(tables)
+    """The eighteen tables after the whole log and the rejected requests, as lazy DataFrames."""
+    r = WholeReplay(tables)
     t = tables
     req = r.requests
-
-    registered = changes.register_providers(req, t.providerdata, t.provideraccount)
-    new_data, new_accounts = changes.registered_provider_rows(registered)
-    data = _with_updates(t.providerdata, changes.update_provider_data(req, t.providerdata, t.provideraccount).join(
-        t.providerdata.drop("nama", "additional_info"), "id"), "id").unionByName(new_data)
-
-    accounts = _with_updates(t.provideraccount, changes.update_provider_account(req, t.provideraccount).join(
-        t.provideraccount.drop("status", "approved", "max_distance"), ["id", "provider_id"]), "id")
-    tokens = sessions.update_device_tokens(req, t.useraccount, t.provideraccount, r.user_signins, r.provider_signins)
-    prov_tokens = tokens.where(F.col("role") == "provider").select("id", F.col("device_token").alias("_tok"))
-    prov_tokens = prov_tokens.withColumn("_w", F.lit(True))
-    accounts = accounts.join(prov_tokens, "id", "left").withColumn(
-        "device_token", F.when(F.col("_w").isNotNull(), F.col("_tok")).otherwise(F.col("device_token"))
-    ).drop("_tok", "_w").unionByName(new_accounts)
-
-    users = changes.register_users(req, t.useraccount)
-    user_tokens = tokens.where(F.col("role") == "user").select("id", F.col("device_token").alias("_tok"), F.lit(True).alias("_w"))
-    useraccount = t.useraccount.join(user_tokens, "id", "left").withColumn(
-        "device_token", F.when(F.col("_w").isNotNull(), F.col("_tok")).otherwise(F.col("device_token"))
-    ).drop("_tok", "_w").unionByName(changes.registered_user_rows(users))
-
-    placed = r.placed
-    tracking = orderflow.new_tracking_rows(placed)
-    pings = changes.tracking_pings(req, orderflow.new_order_rows(placed)).groupBy("id").agg(
-        F.max_by(F.struct("latitude", "longitude"), "seq").alias("_p")
-    )
-    tracking = tracking.join(pings, "id", "left").select(
+    tokens = sessions.update_device_tokens(req, r.users, r.accounts, r.user_signins, r.provider_signins)
+    pings = changes.tracking_pings(req, r.tracking).groupBy("id").agg(F.max_by(F.struct("latitude", "longitude"), "seq").alias("_p"))
+    tracking = r.tracking.join(pings, "id", "left").select(
         "id", "order_id", F.coalesce("_p.latitude", "latitude").alias("latitude"), F.coalesce("_p.longitude", "longitude").alias("longitude")
     )
     authtoken, authtokenprovider = sessions.renew_tokens(r.user_signins, r.provider_signins, t.authtoken, t.authtokenprovider)
     out = {
         "kategorijasa": t.kategorijasa.unionByName(changes.add_categories(req, t.kategorijasa).drop("seq")),
-        "providerdata": data,
-        "provideraccount": accounts,
+        "providerdata": changes.edited_providers(req, r.providers, r.accounts),
+        "provideraccount": _with_device_tokens(changes.edited_accounts(req, r.accounts), tokens, "provider"),
         "providerlocation": changes.apply_location_pings(req, t.providerlocation),
         "providerpricelist": changes.apply_price_changes(req, t.providerpricelist),
-        "providerrating": changes.edit_ratings(req, t.providerdata, t.providerrating),
+        "providerrating": changes.edit_ratings(req, r.providers, t.providerrating),
         "providergallery": r.gallery,
         "providerprofileimage": r.images,
-        "useraccount": useraccount,
+        "useraccount": _with_device_tokens(r.users, tokens, "user"),
         "userprofile": changes.upsert_user_profiles(req, t.userprofile),
-        "ordervendor": t.ordervendor.unionByName(orderflow.new_order_rows(placed)),
-        "ordervendordetail": t.ordervendordetail.unionByName(orderflow.new_order_lines(placed, t.ordervendordetail)),
+        "ordervendor": r.orders,
+        "ordervendordetail": t.ordervendordetail.unionByName(orderflow.new_order_lines(r.placed, t.ordervendordetail)),
         "ordervendorjourney": t.ordervendorjourney.unionByName(orderflow.journey_rows(r.events)),
-        "ordervendortracking": t.ordervendortracking.unionByName(tracking),
+        "ordervendortracking": tracking,
         "ordercancel": r.cancels.drop("seq"),
         "authtoken": authtoken,
         "authtokenprovider": authtokenprovider,
         "promo": changes.add_promos(req),
     }
-    return {name: out[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) for name in MARKETPLACE_TABLES}
+    typed = {name: out[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) for name in MARKETPLACE_TABLES}
+    return typed | {REJECTED: r.rejected}
 
 
 def change_summary(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
