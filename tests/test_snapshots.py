@@ -7,11 +7,25 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from lapak.plans.snapshots import REJECTED, new_tables
 from lapak.schemas import SCHEMAS, SNAPSHOT_TABLES
 from lapak.sources.tables import Tables
 
 
+@pytest.fixture
+def interpreted(spark):
+    """No code generation: for a few rows, compiling the many plans takes far longer than running them."""
+    settings = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield spark
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def _tables(spark, requests, **stored):
     log = [
         (seq, 1000 + seq, method, f"/api/v1{path}", None, None, user, provider, None if body is None else json.dumps(body))
@@ -25,7 +39,8 @@ def _order(provider):
     return {"provider_id": provider, "data": [{"service_name": "s", "service_price": 5, "qty": 1}]}
 
 
-def test_later_requests_see_what_earlier_ones_added(spark):
+def test_later_requests_see_what_earlier_ones_added(interpreted):
+    spark = interpreted
     requests = [
         (1, "POST", "/order/new", 10, None, _order(2)),  # provider 2 comes at 3
         (2, "PUT", "/provider/approved/2", None, None, None),  # too early
