@@ -4,9 +4,9 @@ The k-mers of a text are its runs of five words, each labelled with how often
 it has occurred before.  A sketch takes the few k-mers with the least hash
 values and keeps them in text order, so texts share a sketch if they have the
 same k-mers in the same order.  Each text has several sketches under different
-hash functions.  Within the texts that share a sketch, each is compared with the
-first and the last one; confirmed pairs are joined into classes.  A second pass
-compares the pairs that the first left in different classes.
+hash functions.  All texts that share a sketch are compared, unless they are already
+in one class: first each with the first and the last one, which joins most
+copies at little cost, then all others that are still in different classes.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ SKETCHES = 16
 SIMILARITY = 0.8
 LOT = 500
 """About as many texts are compared with one copy of a leader's text."""
+LOT_SIZE = 1_000_000
+"""Texts that are compared all with all come in lots of about this size: their words, and TEXT_SIZE for each text."""
+TEXT_SIZE = 1_000
+MARKS = 1024
+"""Bits that tell most dissimilar texts apart without a look at their k-mers."""
 
 _FACTORS = np.random.default_rng(41).integers(1, 1 << 62, (SKETCHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -62,13 +67,14 @@ def sketches(words: np.ndarray) -> np.ndarray:
 
 def _sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
+        rows, sizes = [], [np.zeros(0, np.int64)]
         for block in blocks(batch["text"]):
             codes, offsets = block.word_codes()
+            sizes.append(np.diff(offsets).astype(np.int64) + TEXT_SIZE)
             rows += [sketches(codes[a:b]).view(np.int64) for a, b in zip(offsets[:-1], offsets[1:])]
         flat = pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int64))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * SKETCHES), flat)
-        yield pa.record_batch([batch[ROW], batch["digest"], lists], [ROW, "digest", "sketches"])
+        yield pa.record_batch([batch[ROW], batch["digest"], lists, pa.array(np.concatenate(sizes))], [ROW, "digest", "sketches", "size"])
 
 
 def aligned_words(a: Sequence, b: Sequence, band: int) -> int:
@@ -134,6 +140,76 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sorted_.mapInArrow(_verify, "a bigint, b bigint")
 
 
+def _marks(codes: np.ndarray) -> np.ndarray:
+    """Bits, each the parity of the number of ``codes`` that fall on it: two sets differ in at least as many codes as bits."""
+    return np.packbits(np.bincount((codes % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1).view(np.uint64)
+
+
+def joining_pairs(texts: Sequence[tuple[np.ndarray, np.ndarray]], classes: Sequence[int]) -> list[tuple[int, int]]:
+    """Near duplicates among ``texts`` (word codes, sorted distinct k-mer codes), enough to join all ``classes`` that any pair joins."""
+    sizes, marks = np.array([len(k) for _, k in texts]), np.stack([_marks(k) for _, k in texts])
+    now, pairs = np.array(classes), []
+    for i in range(len(texts)):
+        others = i + 1 + np.flatnonzero(now[i + 1 :] != now[i])
+        differ = np.bitwise_count(marks[others] ^ marks[i]).sum(axis=1, dtype=np.int64)
+        most = (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[others] + sizes[i])
+        for j in others[differ <= most + 1e-6].tolist():
+            if now[j] != now[i] and similar(texts[i][0], texts[j][0], texts[i][1], texts[j][1]):
+                pairs.append((i, j))
+                now[now == now[j]] = now[i]
+    return pairs
+
+
+def _compare_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (sketch, left, right, member, root, text), those with the same first three together: pairs that join their classes."""
+    current, members, roots, texts = None, [], [], []
+
+    def found() -> pa.RecordBatch:
+        pairs = joining_pairs(texts, roots) if texts else []
+        return pa.record_batch([pa.array([members[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    for batch in batches:
+        keys = list(zip(*(batch[c].to_pylist() for c in ("sketch", "left", "right"))))
+        ids, classes = batch["member"].to_pylist(), batch["root"].to_pylist()
+        for block in blocks(batch["text"]):
+            codes, offsets = block.word_codes()
+            for i in range(len(block)):
+                at = block.first + i
+                if keys[at] != current:
+                    yield found()
+                    current, members, roots, texts = keys[at], [], [], []
+                words = codes[offsets[i] : offsets[i + 1]].copy()
+                members.append(ids[at])
+                roots.append(classes[at])
+                texts.append((words, np.unique(kmers(words))))
+    yield found()
+
+
+def _across_classes(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Near duplicates, as ``a`` and ``b``, that join classes within each sketch of ``groups`` (sketch, member, size, root).
+
+    All pairs of members with different roots are compared.  The largest class of
+    a sketch has lots of its own, which meet only the lots of the others.
+    """
+    classes = groups.groupBy("sketch", "root").agg(F.sum("size").alias("size"))
+    largest = classes.groupBy("sketch").agg(F.max(F.struct("size", "root")).alias("largest"), F.sum("size").alias("whole")).where("largest.size < whole")
+    lots = lambda size: (size / LOT_SIZE + 1).cast("int")
+    counts = largest.select(
+        "sketch", F.col("largest.root").alias("main"), lots(F.col("largest.size")).alias("own"), lots(F.col("whole") - F.col("largest.size")).alias("others")
+    )
+    in_main, number = F.col("root") == F.col("main"), F.xxhash64("member")
+    dealt = (
+        groups.join(counts, "sketch")
+        .withColumn("lot", F.when(in_main, F.col("others") + F.pmod(number, "own")).otherwise(F.pmod(number, "others")))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("own")))))
+        .where("met != lot")
+        .select("sketch", F.least("lot", "met").alias("left"), F.greatest("lot", "met").alias("right"), "member", "root")
+    )
+    key = ["sketch", "left", "right"]
+    rows = dealt.join(texts.withColumnRenamed(ROW, "member"), "member").select(*key, "member", "root", "text")
+    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare_lots, "a bigint, b bigint")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``_row`` and ``root`` for each row of ``docs``: rows with one root are near duplicates, directly or by way of others.
 
@@ -144,12 +220,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(ROW, F.coalesce("text", F.lit("")).alias("text"))
     digest = F.unhex(F.md5("text"))
-    known = texts.withColumn("digest", digest).mapInArrow(_sketch_all, f"{ROW} bigint, digest binary, sketches array<bigint>").checkpoint()
-    copies = known.groupBy("digest").agg(F.min(F.struct(ROW, "sketches")).alias("first"))
+    known = texts.withColumn("digest", digest).mapInArrow(_sketch_all, f"{ROW} bigint, digest binary, sketches array<bigint>, size bigint").checkpoint()
+    copies = known.groupBy("digest").agg(F.min(F.struct(ROW, "sketches", "size")).alias("first"))
     firsts = copies.select("first.*")
 
-    each = firsts.select(F.col(ROW).alias("member"), F.explode("sketches").alias("sketch"))
-    ends = each.groupBy("sketch").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low < high")
+    each = firsts.select(F.col(ROW).alias("member"), "size", F.explode("sketches").alias("sketch"))
+    ends = each.groupBy("sketch").agg(F.min("member").alias("low"), F.max("member").alias("high"), F.count(F.lit(1)).alias("members")).where("low < high")
     pairs = each.join(ends, "sketch").select(F.explode(F.array("low", "high")).alias("leader"), "member").where("leader != member")
     pairs = pairs.groupBy("leader", "member").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     involved = pairs.select(F.explode(F.array("leader", "member")).alias(ROW)).distinct()
@@ -169,7 +245,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
     more = _confirmed(rest, compared).checkpoint()
     if not more.isEmpty():
-        roots = components(links.union(more))
+        links = links.union(more)
+        roots = components(links)
+    between = each.join(ends.where("members > 3"), "sketch").where("low < member and member < high").join(root_of("member"), "member", "left")
+    groups = between.select("sketch", "member", "size", F.coalesce("member_root", "member").alias("root")).checkpoint()
+    last = _across_classes(groups, compared).checkpoint()
+    if not last.isEmpty():
+        roots = components(links.union(last))
     by_text = copies.select("digest", F.col(f"first.{ROW}").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     return known.select(ROW, "digest").join(by_text, "digest").select(ROW, "root")
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from lapak.llm import near_dedup as nd
 from lapak.llm.components import components
@@ -66,5 +67,40 @@ def test_classes_equal_all_pairs(spark):
     assert kept.columns == ["doc_id", "text", "root"] and kept.count() == len(set(root.values()))
 
 
+@pytest.mark.parametrize("lot_size", [nd.LOT_SIZE, 60_000])
+def test_copies_are_joined_by_a_text_between_them(spark, monkeypatch, lot_size):
+    """Copies are too far from one another, but all are near the text they were made from."""
+    monkeypatch.setattr(nd, "LOT_SIZE", lot_size)
+    r = random.Random(2)
+    texts = []
+    for name in "ab":
+        whole = [f"{name}{i}" for i in range(400)]
+        copies = [[f"{name}{k}x{i}" if i in changed else w for i, w in enumerate(whole)] for k in range(150) for changed in [set(r.sample(range(400), 7))]]
+        texts += [*copies[:75], whole, *copies[75:]]
+    docs = numbered(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    near = [[plain_similarity(texts[m], t) >= 0.8 for t in texts] for m in (75, 226)]
+    assert sum(map(sum, near)) == len(texts)
+    assert {x._row: x.root for x in nd.near_duplicate_classes(docs).collect()} == {i: i // 151 * 151 for i in range(len(texts))}
+
+
+def test_pairs_found_join_what_all_pairs_join():
+    r = np.random.default_rng(4)
+    base = r.integers(0, 1 << 62, (6, 300), dtype=np.uint64)
+    texts = []
+    for k in range(80):
+        words = base[k % 6].copy()
+        words[r.choice(300, k % 9, replace=False)] = r.integers(0, 1 << 62, k % 9, dtype=np.uint64)
+        texts.append((words, np.unique(nd.kmers(words))))
+
+    def joined(pairs):
+        now = list(range(len(texts)))
+        for a, b in pairs:
+            now = [now[a] if c == now[b] else c for c in now]
+        return [now.index(c) for c in now]
+
+    every = [(i, j) for i in range(80) for j in range(i) if nd.similar(texts[i][0], texts[j][0], texts[i][1], texts[j][1])]
+    assert joined(nd.joining_pairs(texts, range(80))) == joined(every)
+
+
 def test_empty_table(spark):
     assert nd.drop_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
