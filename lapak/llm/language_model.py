@@ -28,8 +28,6 @@ COMMON_SHARE = 1 / 2_000_000
 ALONE = 40
 """As many of the most common words are classes of their own."""
 CLUSTERS = 22
-SAMPLED_TEXTS = 2_000
-"""Texts (about) whose words show which of them keep company; only the grouping into classes rests on them."""
 ROUNDS = (0.1, 1.0)
 """Shares of the training texts in each round of training."""
 LOT_TOKENS = 1_000_000
@@ -104,18 +102,45 @@ class Vocabulary:
         return np.where(found >= 0, np.append(self.classes, 0)[found], ALONE + CLUSTERS).astype(np.int16)
 
 
-def group_words(codes: np.ndarray, counts: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
+def most_common(counts: np.ndarray) -> np.ndarray:
+    """The words that are classes of their own."""
+    return np.argsort(-counts, kind="stable")[:ALONE]
+
+
+def sum_company(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """A row for each word: the shares that the most common words have among themselves in its texts, summed over all ``texts``."""
+    common = most_common(vocabulary.counts)
+    names = [f"beside{i}" for i in range(ALONE)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(len(vocabulary.codes), -1)
+        place[common] = np.arange(len(common))
+        company = np.zeros((len(place), ALONE), np.float32)
+        for _, codes, lengths in _lots(batches):
+            for text in np.split(vocabulary.find(codes), np.cumsum(lengths)[:-1]):
+                text = text[text >= 0]
+                at = place[text]
+                beside = np.bincount(at[at >= 0], minlength=ALONE)
+                company[np.unique(text)] += (beside / max(1, beside.sum())).astype(np.float32)
+        words = np.flatnonzero(company.any(axis=1))
+        for low in range(0, len(words), 10_000):
+            some = words[low : low + 10_000]
+            yield pa.record_batch([pa.array(some), *map(pa.array, company[some].T.copy())], ["word", *names])
+
+    parts = texts.select("text").mapInArrow(add_up, ", ".join(["word bigint", *(f"{c} float" for c in names)]))
+    sums = parts.groupBy("word").agg(*(F.sum(c).cast("float").alias(c) for c in names)).toArrow()
+    company = np.zeros((len(vocabulary.codes), ALONE), np.float32)
+    for i, c in enumerate(names):
+        company[sums["word"].to_numpy(), i] = sums[c].to_numpy()
+    return company
+
+
+def group_words(counts: np.ndarray, company: np.ndarray) -> np.ndarray:
     """A class for each word: the most common alone, the others by which of the common words their texts hold."""
-    classes = np.full(len(codes), ALONE + CLUSTERS)
-    common = np.argsort(-counts, kind="stable")[:ALONE]
-    place = np.full(len(codes), -1)
+    classes = np.full(len(counts), ALONE + CLUSTERS)
+    common = most_common(counts)
+    place = np.full(len(counts), -1)
     place[common] = np.arange(len(common))
-    company = np.zeros((len(codes), ALONE), np.float32)
-    for text in texts:
-        text = text[text >= 0]
-        beside = np.bincount(place[text][place[text] >= 0], minlength=ALONE)
-        words = np.unique(text)
-        company[words] += beside / max(1, beside.sum())
     seen = np.flatnonzero((company.sum(axis=1) > 0) & (place < 0))
     if len(seen) > CLUSTERS:
         rows = np.sqrt(company[seen] / company[seen].sum(axis=1, keepdims=True))
@@ -124,8 +149,7 @@ def group_words(codes: np.ndarray, counts: np.ndarray, texts: list[np.ndarray])
         centres = rows[r.choice(len(seen), CLUSTERS, replace=False, p=weight / weight.sum())]
         for _ in range(12):
             cell = np.argmax(rows @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
-            sums = np.zeros_like(centres)
-            np.add.at(sums, cell, rows * weight[:, None])
+            sums = np.column_stack([np.bincount(cell, column * weight, minlength=CLUSTERS) for column in rows.T])
             size = np.bincount(cell, weight, minlength=CLUSTERS)
             centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1e-9)[:, None], centres).astype(np.float32)
         classes[seen] = ALONE + cell
@@ -137,12 +161,7 @@ def learn_vocabulary(counts: DataFrame, texts: DataFrame) -> Vocabulary:
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
     common = counts.where(F.col("n") >= max(2.0, total * COMMON_SHARE)).toArrow().sort_by("code")
     vocabulary = Vocabulary(common["code"].to_numpy(), common["n"].to_numpy(), np.zeros(len(common), np.int64), total, distinct)
-    share = min(1.0, SAMPLED_TEXTS / max(1, texts.count()))
-    sample = texts.select("text").sample(share, seed=3).toArrow() if share < 1 else texts.select("text").toArrow()
-    found = []
-    for _, codes, lengths in _lots(sample.to_batches()):
-        found += np.split(vocabulary.find(codes), np.cumsum(lengths)[:-1])
-    vocabulary.classes = group_words(vocabulary.codes, vocabulary.counts, found)
+    vocabulary.classes = group_words(vocabulary.counts, sum_company(texts, vocabulary))
     return vocabulary
 
 

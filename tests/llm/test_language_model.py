@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from lapak.llm import gru
-from lapak.llm.language_model import score_texts
+from lapak.llm.language_model import ALONE, CLUSTERS, count_tokens, learn_vocabulary, score_texts
 
 
 def test_gradients():
@@ -47,6 +47,12 @@ def test_lanes_do_not_matter():
     assert np.allclose(together, alone, atol=1e-4)
 
 
+def test_every_common_word_is_grouped(spark):
+    texts = spark.range(6000).selectExpr("concat('v', id % 3000, ' w', id % 3000) as text")
+    vocabulary = learn_vocabulary(count_tokens(texts), texts)
+    assert len(vocabulary.codes) == 6001 and vocabulary.classes.max() < ALONE + CLUSTERS
+
+
 def test_scores(spark):
     r = random.Random(0)
     tongues = [[f"{t}{i}" for i in range(300)] for t in "abcd"]  # made-up languages that share no word
