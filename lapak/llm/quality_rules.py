@@ -2,7 +2,8 @@
 
 Two fixed rules come first: too few words, and too much of the text in repeated
 passages.  Further cutoffs on simple signals are chosen from labelled texts.
-For each stratum (a band of text lengths) and signal, a cutoff is admissible
+For each stratum (a band of text lengths, or neighbouring bands together where
+one has too few good labels for the test) and signal, a cutoff is admissible
 only if an exact binomial test shows that it rejects less than the allowed
 share of good texts.  The tests share one error probability (Bonferroni over
 strata and signals; along the cutoffs of one signal they run from the mildest
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -127,8 +128,20 @@ def _stratum() -> Column:
     return sum(((F.col("n_words") >= b).cast("int") for b in BANDS), F.lit(0))
 
 
+def joined_bands(good: list[int], enough: Callable[[int], bool]) -> list[list[int]]:
+    """Neighbouring bands together, so that each group has ``enough`` good texts, or all bands if they have too few."""
+    groups: list[list[int]] = [[]]
+    for band in range(len(good)):
+        if enough(sum(good[b] for b in groups[-1])):
+            groups.append([])
+        groups[-1].append(band)
+    if len(groups) > 1 and not enough(sum(good[b] for b in groups[-1])):
+        groups[-2:] = [groups[-2] + groups[-1]]
+    return groups
+
+
 def choose_cutoffs(labelled: DataFrame, allowed: float, risk: float) -> dict[tuple[int, str], float]:
-    """Cutoffs by stratum and signal, from rows with the ``COUNTS`` and ``quality`` (1 good, 0 bad).
+    """Cutoffs by length band and signal, from rows with the ``COUNTS`` and ``quality`` (1 good, 0 bad).
 
     A text is rejected if a signal is above its cutoff.  The counts by stratum,
     signal and step that reach the driver are as many for any number of rows.
@@ -140,8 +153,13 @@ def choose_cutoffs(labelled: DataFrame, allowed: float, risk: float) -> dict[tup
     for r in kept.select(_stratum().alias("stratum"), "quality", each.alias("x")).groupBy("stratum", "x.signal", "x.step", "quality").count().collect():
         hist[r.stratum, r.signal][r.quality, r.step] += r["count"]
     tests = (len(BANDS) + 1) * len(by_name)
+    bands = range(len(BANDS) + 1)
+    some = next(iter(by_name))  # every text counts once for each signal
+    enough = lambda good: few_rejected(0, good, allowed / len(by_name), risk / tests)
+    groups = joined_bands([int(hist[b, some][1].sum()) for b in bands], enough)
     cutoffs = {}
-    for key, counts in sorted(hist.items()):
+    for group, signal in ((g, k) for g in groups for k in by_name):
+        counts = sum(hist[b, signal] for b in group)
         bad, good = (counts[q].sum() - np.cumsum(counts[q]) for q in (0, 1))  # rejected if the cutoff is this step
         best = 0.0
         for step in range(STEPS - 1, 0, -1):
@@ -149,7 +167,8 @@ def choose_cutoffs(labelled: DataFrame, allowed: float, risk: float) -> dict[tup
                 break
             gain = bad[step] / max(1, counts[0].sum()) - good[step] / counts[1].sum()
             if gain > best + 1e-12:
-                best, cutoffs[key] = gain, step / STEPS
+                best = gain
+                cutoffs.update({(b, signal): step / STEPS for b in group})
     return cutoffs
 
 
@@ -163,7 +182,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, allowed: float = 0.01, ris
     ``base_failed``: under 20 words, or over 30 % of them in 8-word windows that
     the text holds twice.  ``kept``: not base_failed, and no signal above its
     cutoff.  With probability 1 - ``risk``, the cutoffs reject less than
-    ``allowed`` of the good texts of any length.  Labels that are null or belong
+    ``allowed`` of the good texts of each stratum.  Labels that are null or belong
     to no text are passed over; with too few labels there are no cutoffs.
     """
     counted = with_counts(docs.drop("base_failed", "kept"))

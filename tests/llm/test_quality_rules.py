@@ -62,6 +62,19 @@ def test_cutoffs_part_symbol_junk_from_prose(spark):
     assert sum(r.base_failed for r in judged) == 3
 
 
+def test_bands_with_few_labels_join_their_neighbours(spark):
+    enough = lambda n: n >= 10
+    assert q.joined_bands([12, 3, 8, 4], enough) == [[0], [1, 2, 3]]
+    assert q.joined_bands([3, 12, 30, 4], enough) == [[0, 1], [2, 3]]
+    assert q.joined_bands([1, 2, 3, 0], enough) == [[0, 1, 2, 3]]
+    lengths = "element_at(array(50L, 200L, 800L, 3000L), int(id % 4) + 1) as n_words"
+    rest = ["200L as word_chars", "0L as n_dup_lines", "0L as n_repeat_words", "1L as n_lines"]
+    good = spark.range(2000).selectExpr(lengths, *rest, "0L as n_symbols", "1 as quality")
+    bad = spark.range(100).selectExpr(lengths, *rest, "100L as n_symbols", "0 as quality")
+    cutoffs = q.choose_cutoffs(good.union(bad), 0.01, 0.05)
+    assert {band for band, signal in cutoffs if signal == "symbols"} == {0, 1, 2, 3}
+
+
 def test_no_labels_no_cutoffs(spark):
     docs = spark.createDataFrame([(1, "a " * 5), (2, " ".join(map(str, range(30))))], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
