@@ -7,8 +7,9 @@ holds the counts of all phrases that begin with it: of the word itself (the stri
 total), of its pairs (the total over what comes after), of its triples, and for each
 pair its most frequent extension.
 
-A very common word's stripe is dealt out in slots by the next word, so no task has to
-hold all that follows it.
+The stripes of the most common words are dealt out in slots by the next word, so no
+task has to hold all that follows them.  A sample of texts tells which words these are;
+it bears on the sharing of work only, never on counts.
 """
 
 from __future__ import annotations
@@ -28,7 +29,13 @@ from lapak.session import checkpoint_root
 
 WORDS_AT_ONCE = 1_500_000
 """Words whose stripes a task gathers before it passes them on."""
-SLOTS = 32
+SLOTS = 64
+SAMPLED_TEXTS = 2_000
+"""Texts among which common words are looked up, at most (about)."""
+COMMON_SHARE = 0.001
+"""A word with a larger share of all words is common, so there are 1,000 at most."""
+
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 _INK, _SPACE, _BREAK = range(3)
 _KIND = np.zeros(256, np.int8)
@@ -53,10 +60,21 @@ def piece_words(block: Block) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.cumsum(kind == _BREAK)[starts] + text, text
 
 
-def stripes(words: pa.Array, pieces: np.ndarray, langs: pa.Array) -> pa.Table:
-    """One row for each language, word and slot: what follows the word (``next``), and how often (``n``).
+def common_words(texts: DataFrame) -> list[str]:
+    """The most common words in a sample of ``texts`` (``text``)."""
+    n = texts.count()
+    sample = texts.sample(min(1.0, SAMPLED_TEXTS / n), seed=17) if n > SAMPLED_TEXTS else texts
+    words = sample.select(F.explode(F.split(F.translate("text", _UPPER, _LOWER), r"[\s.,;:!?]+")).alias("word"))
+    counts = words.where("word != ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    least = COMMON_SHARE * (counts.agg(F.sum("n")).first()[0] or 0)
+    return [row.word for row in counts.where(F.col("n") > least).collect()]
+
+
+def stripes(words: pa.Array, pieces: np.ndarray, langs: pa.Array, common: list[str]) -> pa.Table:
+    """One row for each language, word and slot: what follows the word (lines of ``next``), and how often (``n``).
 
-    ``next`` is the next word, a space and the word after; a word beyond the piece's end is empty.
+    A line has the next word, a space and the word after; a word beyond the piece's
+    end is empty.  Only ``common`` words have more than one slot.
     """
     coded = words.dictionary_encode()
     here = coded.indices.to_numpy().astype(np.int64)
@@ -68,7 +86,9 @@ def stripes(words: pa.Array, pieces: np.ndarray, langs: pa.Array) -> pa.Table:
     seen = keys.group_by(keys.column_names, use_threads=False).aggregate([([], "count_all")])
     lang_at, word_at, second, third = (seen[c].to_numpy() for c in keys.column_names)
     slots = np.append(pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False) % SLOTS, 0).astype(np.int64)
-    key = (lang_at * len(coded.dictionary) + word_at) * SLOTS + slots[second]
+    dealt = pc.is_in(coded.dictionary, pa.array(common, pa.string())).to_numpy(zero_copy_only=False)
+    slot = slots[second] * dealt[word_at]
+    key = (lang_at * len(coded.dictionary) + word_at) * SLOTS + slot
     order = np.argsort(key, kind="stable")
     key = key[order]
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
@@ -77,27 +97,28 @@ def stripes(words: pa.Array, pieces: np.ndarray, langs: pa.Array) -> pa.Table:
     names = pa.concat_arrays([coded.dictionary, pa.array([""])])
     following = pc.binary_join_element_wise(*[names.take(pa.array(at[order] % len(names))) for at in (second, third)], " ")
     ends = pa.array(np.append(starts, len(key)), pa.int32())
-    counts = seen["count_all"].combine_chunks().take(pa.array(order))
+    counts = seen["count_all"].combine_chunks().take(pa.array(order)).cast(pa.int32())
     first = order[starts]
     return pa.table(
         [
             lang.dictionary.take(pa.array(lang_at[first])),
             coded.dictionary.take(pa.array(word_at[first])),
-            pa.array(slots[second[first]], pa.int32()),
-            pa.ListArray.from_arrays(ends, following),
+            pa.array(slot[first], pa.int32()),
+            pc.binary_join(pa.ListArray.from_arrays(ends, following), "\n"),
             pa.ListArray.from_arrays(ends, counts),
         ],
         ["lang", "word", "slot", "next", "n"],
     )
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def gathered(batches: Iterator[pa.RecordBatch], common: list[str]) -> Iterator[pa.RecordBatch]:
+    """The stripes of all texts, each time of about ``WORDS_AT_ONCE`` words."""
     held: list[tuple[pa.Array, np.ndarray, pa.Array]] = []
     size = last = 0
 
     def passed_on() -> Iterator[pa.RecordBatch]:
         words, pieces, langs = zip(*held)
-        yield from stripes(pa.concat_arrays(words), np.concatenate(pieces), pa.concat_arrays(langs)).to_batches(20_000)
+        yield from stripes(pa.concat_arrays(words), np.concatenate(pieces), pa.concat_arrays(langs), common).to_batches(20_000)
 
     for batch in batches:
         for block in blocks(batch["text"]):
@@ -119,8 +140,9 @@ def merged(table: pa.Table, least: int) -> pa.Table:
     Phrases of two words or more are kept from a count of ``least`` on, extensions too;
     the counts of single words are those of a slot.
     """
-    at = pc.list_parent_indices(table["next"].combine_chunks())
-    flat = pa.table([table["lang"].take(at), table["word"].take(at), pc.list_flatten(table["next"]), pc.list_flatten(table["n"])], ["lang", "word", "next", "a"])
+    at = pc.list_parent_indices(table["n"].combine_chunks())
+    following = pc.list_flatten(pc.split_pattern(table["next"], "\n"))
+    flat = pa.table([table["lang"].take(at), table["word"].take(at), following, pc.list_flatten(table["n"])], ["lang", "word", "next", "a"])
 
     def added(rows: pa.Table, keys: list[str], *more: tuple[str, str]) -> pa.Table:
         return rows.group_by(keys, use_threads=False).aggregate([("a", "sum"), *more]).rename_columns([*keys, "a", *(name for name, _ in more)])
@@ -153,9 +175,10 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
             yield from merged(table, least).to_batches()
 
     checkpoint_root(docs.sparkSession)
+    common = common_words(docs.select("text"))
     texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     counts = (
-        texts.mapInArrow(_gathered, "lang string, word string, slot int, next array<string>, n array<bigint>")
+        texts.mapInArrow(lambda batches: gathered(batches, common), "lang string, word string, slot int, next string, n array<int>")
         .repartition("lang", "word", "slot")
         .sortWithinPartitions("lang", "word", "slot")
         .mapInArrow(merge, "lang string, phrase string, size int, a bigint, longer bigint")
