@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions.ids import append_ids, max_value
-from lapak.functions.presence import ADDED, exists_at, since
+from lapak.functions.presence import ADDED, ALWAYS, exists_at, since
 from lapak.plans.requestlog import accepted, body_double, body_int, body_long, body_str
 
 
@@ -38,14 +38,14 @@ def add_categories(requests: DataFrame, kategorijasa: DataFrame) -> DataFrame:
     return append_ids(reqs, "seq", "id", max_value(kategorijasa, "id")).select("id", "jenis", "seq")
 
 
-def add_promos(requests: DataFrame) -> DataFrame:
-    """The promo table built from promo creations (ids 1, 2, ... in ``seq`` order)."""
+def add_promos(requests: DataFrame, last_id: int = 0) -> DataFrame:
+    """Promos created by the log (ids ``last_id`` + 1, + 2, ... in ``seq`` order)."""
     reqs = accepted(requests, "POST /promo/create").select(
         "seq", body_str("title").alias("title"), body_str("promo_image").alias("promo_image"),
         body_long("start_date").alias("start_date"), body_long("end_date").alias("end_date"),
         body_int("position").alias("position"), body_int("active").alias("active"), body_str("target").alias("target"),
     )
-    return append_ids(reqs, "seq", "id", 0).select(
+    return append_ids(reqs, "seq", "id", last_id).select(
         "id", "title", "promo_image", "start_date", "end_date", "position", "active", "target"
     )
 
@@ -58,18 +58,21 @@ def active_promos(promo: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- gallery and images
 
 
-def gallery_changes(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def gallery_changes(requests: DataFrame, last_id: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(added images with their ids and ``seq``, deletions)."""
     adds = accepted(requests, "POST /provider/gallery/add").select(
         "seq", F.col("actor_id").alias("provider_id"), body_str("image").alias("image")
     )
     by_body = accepted(requests, "DELETE /gallery/delete").select("seq", "actor_id", body_long("id").alias("id"))
     by_path = accepted(requests, "DELETE /provider/image/:id").select("seq", "actor_id", F.col("path_id").alias("id"))
-    return append_ids(adds, "seq", "id", 0), by_body.unionByName(by_path)
+    return append_ids(adds, "seq", "id", last_id), by_body.unionByName(by_path)
 
 
-def apply_gallery_changes(requests: DataFrame) -> DataFrame:
-    """The gallery: added images minus those their own provider deleted later."""
-    adds, deletes = gallery_changes(requests)
+def apply_gallery_changes(requests: DataFrame, gallery: DataFrame | None = None, last_id: int = 0) -> DataFrame:
+    """The gallery: stored and added images minus those their own provider deleted later."""
+    adds, deletes = gallery_changes(requests, last_id)
+    if gallery is not None:
+        adds = adds.unionByName(gallery.withColumn("seq", F.lit(ALWAYS)))
     d = deletes.select(F.col("seq").alias("_dseq"), F.col("actor_id").alias("_actor"), F.col("id").alias("_id"))
     hit = (adds["id"] == d["_id"]) & (adds["provider_id"] == d["_actor"]) & (d["_dseq"] > adds["seq"])
     return adds.join(d, hit, "left_anti").select("id", "provider_id", "image")
@@ -82,8 +85,8 @@ IMAGE_ROUTES = {
 }
 
 
-def upsert_profile_images(requests: DataFrame) -> DataFrame:
-    """One image row per provider: the last picture and the last background.
+def upsert_profile_images(requests: DataFrame, images: DataFrame | None = None) -> DataFrame:
+    """One image row per provider: the last picture and the last background, stored ones included.
 
     A column never set stays NULL; ids follow the providers' first upload.
     """
@@ -98,7 +101,16 @@ def upsert_profile_images(requests: DataFrame) -> DataFrame:
         _last(F.col("pict"), sets_pict).alias("profile_pict"),
         _last(F.col("bg"), sets_bg).alias("profile_bg"),
     )
-    return append_ids(per, "_first", "id", 0).select("id", "provider_id", "profile_pict", "profile_bg")
+    columns = ["id", "provider_id", "profile_pict", "profile_bg"]
+    if images is None:
+        return append_ids(per, "_first", "id", 0).select(*columns)
+    fresh = append_ids(per.join(images, "provider_id", "left_anti"), "_first", "id", max_value(images, "id")).select(*columns)
+    new = per.select("provider_id", F.col("profile_pict").alias("_pict"), F.col("profile_bg").alias("_bg"))
+    # Uploaded values are never NULL, so NULL means that the log set none.
+    kept = images.join(new, "provider_id", "left").select(
+        "id", "provider_id", F.coalesce("_pict", "profile_pict").alias("profile_pict"), F.coalesce("_bg", "profile_bg").alias("profile_bg")
+    )
+    return kept.unionByName(fresh)
 
 
 # ---------------------------------------------------------------- providers
@@ -220,10 +232,10 @@ def _price_values() -> list[Column]:
     ]
 
 
-def price_changes(requests: DataFrame, pricelist: DataFrame) -> tuple[DataFrame, DataFrame]:
+def price_changes(requests: DataFrame, pricelist: DataFrame, last_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows with their insert seq, edit and delete events)."""
     adds = accepted(requests, "POST /provider/price/add").select("seq", F.col("actor_id").alias("provider_id"), *_price_values())
-    adds = append_ids(adds, "seq", "id", max_value(pricelist, "id")).withColumnRenamed("seq", "_added")
+    adds = append_ids(adds, "seq", "id", max_value(pricelist, "id") if last_id is None else last_id).withColumnRenamed("seq", "_added")
     rows = pricelist.withColumn("_added", F.lit(None).cast("bigint")).unionByName(adds.select(*pricelist.columns, "_added"))
     edits = accepted(requests, "PUT /provider/price/edit").select(
         "seq", "route", "actor_id", body_long("id").alias("target"), *_price_values()
@@ -243,9 +255,9 @@ def _valid_events(rows: DataFrame, events: DataFrame, owner: str = "provider_id"
     return events.join(r, hit)
 
 
-def apply_price_changes(requests: DataFrame, pricelist: DataFrame) -> DataFrame:
+def apply_price_changes(requests: DataFrame, pricelist: DataFrame, last_id: int | None = None) -> DataFrame:
     """The whole price list after adds, owner-only edits and deletes."""
-    rows, events = price_changes(requests, pricelist)
+    rows, events = price_changes(requests, pricelist, last_id)
     valid = _valid_events(rows, events)
     is_edit = F.col("route") == "PUT /provider/price/edit"
     per = valid.groupBy(F.col("_rid").alias("id")).agg(
@@ -260,9 +272,9 @@ def apply_price_changes(requests: DataFrame, pricelist: DataFrame) -> DataFrame:
     )
 
 
-def ignored_price_changes(requests: DataFrame, pricelist: DataFrame) -> DataFrame:
+def ignored_price_changes(requests: DataFrame, pricelist: DataFrame, last_id: int | None = None) -> DataFrame:
     """Edits and deletes that changed nothing (unknown row, other owner, too early)."""
-    rows, events = price_changes(requests, pricelist)
+    rows, events = price_changes(requests, pricelist, last_id)
     valid = _valid_events(rows, events).select("seq")
     return events.join(valid, "seq", "left_anti").select("seq", "route", "actor_id", F.col("target").alias("id"))
 

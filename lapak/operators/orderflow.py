@@ -50,7 +50,9 @@ def order_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def place_orders(requests: DataFrame, provideraccount: DataFrame, useraccount: DataFrame, ordervendor: DataFrame) -> DataFrame:
+def place_orders(
+    requests: DataFrame, provideraccount: DataFrame, useraccount: DataFrame, ordervendor: DataFrame, last_id: int | None = None
+) -> DataFrame:
     """Validate new orders and number the accepted ones.
 
     Rejected with 'unknown_provider' when no account has the body's
@@ -64,7 +66,7 @@ def place_orders(requests: DataFrame, provideraccount: DataFrame, useraccount: D
     seq = F.col("seq")
     reason = F.when(~exists_at(seq, "_p"), F.lit("unknown_provider")).when(~exists_at(seq, "_u"), F.lit("unknown_user"))
     checked = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_p", "_u", "_p_since", "_u_since")
-    ok = append_ids(checked.where("accepted"), "seq", "order_id", max_value(ordervendor, "id"))
+    ok = append_ids(checked.where("accepted"), "seq", "order_id", max_value(ordervendor, "id") if last_id is None else last_id)
     bad = checked.where(~F.col("accepted")).withColumn("order_id", F.lit(None).cast("bigint"))
     return ok.unionByName(bad)
 
@@ -149,25 +151,28 @@ def cancel_candidates(requests: DataFrame, events: DataFrame, ordervendor: DataF
     return both.unionByName(direct)
 
 
-def resolve_cancels(candidates: DataFrame) -> DataFrame:
+def resolve_cancels(candidates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Which candidates write a cancel, resolved in one ``seq`` order.
 
     Customer cancels always write.  A provider or direct cancel writes only
     when no cancel of the order was written before it - which is exactly
     when it is the order's first candidate, since the first candidate
-    always writes.  Direct cancels of unknown orders are not candidates.
+    always writes - and no ``stored`` cancel has the order.  Direct cancels of
+    unknown orders are not candidates.
     """
     live = candidates.where(F.col("order_exists"))
     first = live.groupBy("order_id").agg(F.min("seq").alias("_first"))
+    if stored is not None:
+        first = first.join(stored.select("order_id"), "order_id", "left_anti")
     return candidates.join(first, "order_id", "left").withColumn(
         "written",
-        F.col("order_exists") & ((F.col("kind") == "customer") | (F.col("seq") == F.col("_first"))),
+        F.col("order_exists") & ((F.col("kind") == "customer") | F.coalesce(F.col("seq") == F.col("_first"), F.lit(False))),
     ).drop("_first")
 
 
-def order_cancels(resolved: DataFrame) -> DataFrame:
-    """The cancel table: written cancels numbered 1, 2, ... in ``seq`` order."""
-    written = append_ids(resolved.where("written"), "seq", "id", 0)
+def order_cancels(resolved: DataFrame, last_id: int = 0) -> DataFrame:
+    """The written cancels, numbered ``last_id`` + 1, + 2, ... in ``seq`` order."""
+    written = append_ids(resolved.where("written"), "seq", "id", last_id)
     return written.select("id", "journey_id", "order_id", F.col("canceled_by").cast("int").alias("canceled_by"), "message", "seq")
 
 
@@ -195,6 +200,11 @@ def record_direct_cancels(resolved: DataFrame) -> DataFrame:
     return d.select("seq", "order_id", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
+def status_requests(requests: DataFrame, route: str) -> DataFrame:
+    """Accepted status events of one route: seq, order_id, status."""
+    return accepted(requests, route).select("seq", body_long("order_id").alias("order_id"), body_long("status").alias("status"))
+
+
 def customer_outbox(status_rows: DataFrame, ordervendor: DataFrame, useraccount: DataFrame) -> DataFrame:
     """Push messages to customers for provider status updates."""
     o = ordervendor.select(F.col("id").alias("order_id"), F.col("user_id").alias("account_id"))

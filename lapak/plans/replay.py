@@ -141,6 +141,23 @@ class WholeReplay(Replay):
     def placed(self) -> DataFrame:
         return super().placed.checkpoint()
 
+    # What earlier versions of the tables hold counts as well.
+    @cached_property
+    def resolved_cancels(self) -> DataFrame:
+        return orderflow.resolve_cancels(orderflow.cancel_candidates(self.requests, self.events, self.orders), self.t.ordercancel)
+
+    @cached_property
+    def cancels(self) -> DataFrame:
+        return orderflow.order_cancels(self.resolved_cancels, self.t.last_id("ordercancel"))
+
+    @cached_property
+    def gallery(self) -> DataFrame:
+        return changes.apply_gallery_changes(self.requests, self.t.providergallery, self.t.last_id("providergallery"))
+
+    @cached_property
+    def images(self) -> DataFrame:
+        return changes.upsert_profile_images(self.requests, self.t.providerprofileimage)
+
     @cached_property
     def providers(self) -> DataFrame:
         return with_added(self.t.providerdata).unionByName(self.registered[0])
@@ -168,7 +185,7 @@ class WholeReplay(Replay):
         pings = changes.tracking_requests(req).join(changes.tracking_pings(req, self.tracking), "seq", "left_anti")
         no_row = [
             (changes.rejected_rating_edits(req, self.providers, t.providerrating), "no_rating"),
-            (changes.ignored_price_changes(req, t.providerpricelist), "no_own_price"),
+            (changes.ignored_price_changes(req, t.providerpricelist, t.last_id("providerpricelist")), "no_own_price"),
             (pings, "no_tracking_row"),
             (self.signups.where(F.col("outcome") == "email_taken"), "email_taken"),
         ]

@@ -1,15 +1,14 @@
 """Applying the whole request log to all eighteen marketplace tables.
 
 The change jobs run as one sequence in arrival order: each request sees what
-earlier ones added.  The new tables and the rejected requests are written
-together as one new version folder and published by writing a marker file
-last, so a reader sees either the old version or the complete new one.  A failed run leaves no marker and publishes nothing.
+earlier ones added, in the same log or in earlier versions of the tables.  The
+changed tables and the rejected requests are published together as one new version
+of a catalogue; a failed run publishes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from lapak.operators import changes, orderflow, sessions
 from lapak.plans.replay import WholeReplay
 from lapak.schemas import MARKETPLACE_TABLES, SCHEMAS, key_column
-from lapak.sources.tables import Tables, table_path
+from lapak.sources.catalogue import Catalogue
+from lapak.sources.tables import Tables
 
-MARKER = "_PUBLISHED"
 #: Written beside the tables: requests that changed nothing, with the reason.
 REJECTED = "rejectedrequest"
 
@@ -31,39 +30,102 @@ def _with_device_tokens(accounts: DataFrame, tokens: DataFrame, role: str) -> Da
     return accounts.join(new, "id", "left").withColumn("device_token", token).drop("_tok", "_w")
 
 
+#: Requests that can change a table.
+CHANGED_BY: dict[str, set[str]] = {
+    "kategorijasa": {"POST /jasa/create"},
+    "providerdata": {"POST /provider/create", "PUT /provider/edit", "PUT /provider/info"},
+    "provideraccount": {"POST /provider/create", *changes.ACCOUNT_WRITES, "PUT /provider/devicetoken/update", sessions.PROVIDER_SIGNIN},
+    "providerlocation": {"POST /provider/mylocation"},
+    "providerpricelist": {"POST /provider/price/add", "PUT /provider/price/edit", "DELETE /price/delete/:id"},
+    "providerrating": {"POST /provider/rating/add", "PUT /provider/rating/edit"},
+    "providergallery": {"POST /provider/gallery/add", "DELETE /gallery/delete", "DELETE /provider/image/:id"},
+    "providerprofileimage": set(changes.IMAGE_ROUTES),
+    "useraccount": {"POST /user/signup/email", "POST /user/auth/social", "PUT /user/devicetoken/update", sessions.USER_SIGNIN},
+    "userprofile": {"PUT /user/profile/update"},
+    "ordervendor": {orderflow.NEW_ORDER},
+    "ordervendordetail": {orderflow.NEW_ORDER},
+    "ordervendorjourney": {orderflow.NEW_ORDER, orderflow.PROVIDER_STATUS, orderflow.USER_CANCEL},
+    "ordervendortracking": {orderflow.NEW_ORDER, "PUT /order/tracking"},
+    "ordercancel": {orderflow.PROVIDER_STATUS, orderflow.USER_CANCEL, *orderflow.DIRECT_CANCELS},
+    "authtoken": {sessions.USER_SIGNIN},
+    "authtokenprovider": {sessions.PROVIDER_SIGNIN},
+    "promo": {"POST /promo/create"},
+}
+#: Routes whose new rows take an id that a later request can delete again.
+DELETABLE = {"providerpricelist": "POST /provider/price/add", "providergallery": "POST /provider/gallery/add"}
+
+
+class LogChanges:
+    """What the requests of ``tables`` do to its tables, as lazy DataFrames.
+
+    ``added`` are new rows of tables that only grow, ``replaced`` whole new tables.
+    Tables that no request can change are in neither.
+    """
+
+    def __init__(self, tables: Tables):
+        self.replay = r = WholeReplay(tables)
+        self.t = t = tables
+        self.counts = {row.route: row.n for row in r.requests.where("accepted").groupBy("route").agg(F.count(F.lit(1)).alias("n")).collect()}
+        req = r.requests
+        rows = {
+            "kategorijasa": lambda: changes.add_categories(req, t.kategorijasa),
+            "ordervendor": lambda: orderflow.new_order_rows(r.placed),
+            "ordervendordetail": lambda: orderflow.new_order_lines(r.placed, t.ordervendordetail),
+            "ordervendorjourney": lambda: orderflow.journey_rows(r.events),
+            "ordercancel": lambda: r.cancels,
+            "promo": lambda: changes.add_promos(req, t.last_id("promo")),
+        }
+        whole = {
+            "providerdata": lambda: changes.edited_providers(req, r.providers, r.accounts),
+            "provideraccount": lambda: _with_device_tokens(changes.edited_accounts(req, r.accounts), self.device_tokens, "provider"),
+            "providerlocation": lambda: changes.apply_location_pings(req, t.providerlocation),
+            "providerpricelist": lambda: changes.apply_price_changes(req, t.providerpricelist, t.last_id("providerpricelist")),
+            "providerrating": lambda: changes.edit_ratings(req, r.providers, t.providerrating),
+            "providergallery": lambda: r.gallery,
+            "providerprofileimage": lambda: r.images,
+            "useraccount": lambda: _with_device_tokens(r.users, self.device_tokens, "user"),
+            "userprofile": lambda: changes.upsert_user_profiles(req, t.userprofile),
+            "ordervendortracking": self._tracking,
+            "authtoken": lambda: self.tokens[0],
+            "authtokenprovider": lambda: self.tokens[1],
+        }
+        self.added = {name: typed(name, make()) for name, make in rows.items() if self._touched(name)} | {REJECTED: r.rejected}
+        self.replaced = {name: typed(name, make()) for name, make in whole.items() if self._touched(name)}
+
+    def _touched(self, name: str) -> bool:
+        return not CHANGED_BY[name].isdisjoint(self.counts)
+
+    @property
+    def last_ids(self) -> dict[str, int]:
+        """The last ids given out by tables whose newest rows may be deleted already."""
+        return {name: self.t.last_id(name) + self.counts.get(route, 0) for name, route in DELETABLE.items() if self._touched(name)}
+
+    @cached_property
+    def device_tokens(self) -> DataFrame:
+        r = self.replay
+        return sessions.update_device_tokens(r.requests, r.users, r.accounts, r.user_signins, r.provider_signins)
+
+    @cached_property
+    def tokens(self) -> tuple[DataFrame, DataFrame]:
+        return sessions.renew_tokens(self.replay.user_signins, self.replay.provider_signins, self.t.authtoken, self.t.authtokenprovider)
+
+    def _tracking(self) -> DataFrame:
+        rows = self.replay.tracking
+        pings = changes.tracking_pings(self.replay.requests, rows).groupBy("id").agg(F.max_by(F.struct("latitude", "longitude"), "seq").alias("_p"))
+        return rows.join(pings, "id", "left").select(
+            "id", "order_id", F.coalesce("_p.latitude", "latitude").alias("latitude"), F.coalesce("_p.longitude", "longitude").alias("longitude")
+        )
+
+
+def typed(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+
+
 def new_tables(tables: Tables) -> dict[str, DataFrame]:
     """The eighteen tables after the whole log and the rejected requests, as lazy DataFrames."""
-    r = WholeReplay(tables)
-    t = tables
-    req = r.requests
-    tokens = sessions.update_device_tokens(req, r.users, r.accounts, r.user_signins, r.provider_signins)
-    pings = changes.tracking_pings(req, r.tracking).groupBy("id").agg(F.max_by(F.struct("latitude", "longitude"), "seq").alias("_p"))
-    tracking = r.tracking.join(pings, "id", "left").select(
-        "id", "order_id", F.coalesce("_p.latitude", "latitude").alias("latitude"), F.coalesce("_p.longitude", "longitude").alias("longitude")
-    )
-    authtoken, authtokenprovider = sessions.renew_tokens(r.user_signins, r.provider_signins, t.authtoken, t.authtokenprovider)
-    out = {
-        "kategorijasa": t.kategorijasa.unionByName(changes.add_categories(req, t.kategorijasa).drop("seq")),
-        "providerdata": changes.edited_providers(req, r.providers, r.accounts),
-        "provideraccount": _with_device_tokens(changes.edited_accounts(req, r.accounts), tokens, "provider"),
-        "providerlocation": changes.apply_location_pings(req, t.providerlocation),
-        "providerpricelist": changes.apply_price_changes(req, t.providerpricelist),
-        "providerrating": changes.edit_ratings(req, r.providers, t.providerrating),
-        "providergallery": r.gallery,
-        "providerprofileimage": r.images,
-        "useraccount": _with_device_tokens(r.users, tokens, "user"),
-        "userprofile": changes.upsert_user_profiles(req, t.userprofile),
-        "ordervendor": r.orders,
-        "ordervendordetail": t.ordervendordetail.unionByName(orderflow.new_order_lines(r.placed, t.ordervendordetail)),
-        "ordervendorjourney": t.ordervendorjourney.unionByName(orderflow.journey_rows(r.events)),
-        "ordervendortracking": tracking,
-        "ordercancel": r.cancels.drop("seq"),
-        "authtoken": authtoken,
-        "authtokenprovider": authtokenprovider,
-        "promo": changes.add_promos(req),
-    }
-    typed = {name: out[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) for name in MARKETPLACE_TABLES}
-    return typed | {REJECTED: r.rejected}
+    done = LogChanges(tables)
+    grown = {name: tables.get(name).unionByName(rows) for name, rows in done.added.items() if name != REJECTED}
+    return {name: tables.get(name) for name in MARKETPLACE_TABLES} | grown | done.replaced | {REJECTED: done.added[REJECTED]}
 
 
 def change_summary(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -82,19 +144,24 @@ def change_summary(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     ).select(F.lit(name).alias("table_name"), "*")
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> str:
-    """Write all tables as one new version below ``out_root``; return its folder."""
-    version = f"{out_root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        df.write.mode("error").parquet(table_path(version, name))
-    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("error").text(f"{version}/{MARKER}")
-    return version
+def compared(before: Tables, after: Tables) -> DataFrame:
+    """``change_summary`` of all eighteen tables."""
+    return reduce(DataFrame.unionByName, [change_summary(n, before.get(n), after.get(n)) for n in MARKETPLACE_TABLES])
+
+
+def apply_requests(catalogue: Catalogue, log: DataFrame, batch: int | None = None, **more: DataFrame) -> None:
+    """Apply the requests of ``log`` to the current tables and publish the outcome as one version.
+
+    Only tables that they can change are written, of those that only grow just the
+    new rows.  ``more`` are rows added to other tables of the same version.
+    """
+    done = LogChanges(catalogue.tables(apirequest=log))
+    catalogue.publish(done.added | more, done.replaced, done.last_ids, batch)
 
 
 def apply_request_log(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Apply the whole log, publish the new version, report per table."""
     tables = Tables(spark, root)
-    version = publish(spark, new_tables(tables), out_root)
-    written = Tables(spark, version)
-    parts = [change_summary(n, tables.get(n), written.get(n)) for n in MARKETPLACE_TABLES]
-    return reduce(DataFrame.unionByName, parts)
+    catalogue = Catalogue(spark, out_root, root)
+    apply_requests(catalogue, tables.apirequest)
+    return compared(tables, catalogue.tables())

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapak.functions.ids import max_value
 from lapak.schemas import MARKETPLACE_TABLES, SCHEMAS, SNAPSHOT_TABLES, key_column
 
 
@@ -53,9 +54,10 @@ class Tables:
     unless a job derives them from the request log.
     """
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None, last_ids: dict[str, int] | None = None):
         self.spark = spark
         self.root = root
+        self._last_ids = last_ids or {}
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def get(self, name: str) -> DataFrame:
@@ -66,6 +68,10 @@ class Tables:
                 self._cache[name] = empty_table(self.spark, name)
         return self._cache[name]
 
+    def last_id(self, name: str) -> int:
+        """The largest id a table has given out, also to rows since deleted."""
+        return self._last_ids[name] if name in self._last_ids else max_value(self.get(name), "id")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.get(name)

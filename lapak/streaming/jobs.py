@@ -10,16 +10,18 @@ order), not the client clock, decides which write is the latest.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lapak.operators import changes, orderflow
 from lapak.plans.requestlog import parsed_requests
+from lapak.plans.snapshots import apply_requests, compared
 from lapak.schemas import SCHEMAS
-from lapak.streaming.sinks import appended, batch_folder, latest_per_key, write_batch
+from lapak.session import checkpoint_root
+from lapak.sources.catalogue import Catalogue
+from lapak.sources.tables import Tables
+from lapak.streaming.sinks import latest_per_key, write_batch
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -107,79 +109,85 @@ def tracking_stream(spark: SparkSession, log_path: str, orders: DataFrame, sink:
     return latest_per_key(spark, sink, TRACKING_POSITION_T, ["id"])
 
 
-# ---------------------------------------------------------------- log-wide replays per micro-batch
+# ---------------------------------------------------------------- the log applied batch by batch
 
+APPLIED = "appliedrequest"
+APPLIED_T = "bucket BIGINT, bits BINARY"
 
-def _accumulate(spark: SparkSession, work: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Store a micro-batch of raw requests and return the whole log so far."""
-    batch.write.mode("overwrite").parquet(batch_folder(f"{work}/log", batch_id))
-    return spark.read.schema(with_batch_id(SCHEMAS["apirequest"])).parquet(f"{work}/log/batches").where(
-        F.col("batch_id") <= batch_id
-    ).drop("batch_id")
 
+def applied_requests(log: DataFrame) -> DataFrame:
+    """The ``seq`` numbers of ``log`` as bitmaps of 4 KB for each 32,768 numbers."""
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("seq"))
+    return log.groupBy(F.bitmap_bucket_number("seq").alias("bucket")).agg(bits.alias("bits"))
 
-OUTBOX_T = StructType(
-    _struct("role STRING, seq BIGINT, order_id BIGINT, account_id BIGINT, device_token STRING").fields
-    + [StructField("payload", MapType(StringType(), StringType()))]
-)
 
+def not_applied(log: DataFrame, applied: DataFrame) -> DataFrame:
+    """Requests of ``log`` that no bitmap of ``applied`` holds."""
+    byte = "conv(hex(substring(bits, cast(bitmap_bit_position(seq) div 8 as int) + 1, 1)), 16, 10)"
+    held = F.expr(f"bucket = bitmap_bucket_number(seq) and getbit(cast({byte} as int), cast(bitmap_bit_position(seq) % 8 as int)) = 1")
+    return log.join(applied, held, "left_anti")
 
-def with_batch_id(schema: StructType) -> StructType:
-    """A copy of ``schema`` with the ``batch_id`` partition column added."""
-    return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
 
+def run_on_catalogue(catalogue: Catalogue, log_path: str, apply, files_per_batch: int | None) -> None:
+    """Call ``apply(new requests, batch id, bitmaps)`` for each micro-batch of the log that was not published before.
 
-def outbox_rows(tables) -> DataFrame:
-    """Customer and provider push messages for a table set and its log."""
-    from lapak.plans.replay import Replay
+    The log arrives in the order of ``seq``; a request that is delivered again,
+    in the same batch or a later one, counts once.
+    """
 
-    r = Replay(tables)
-    cust = orderflow.customer_outbox(r.status_updates, r.t.ordervendor, r.t.useraccount).withColumn("role", F.lit("customer"))
-    prov = orderflow.provider_outbox(r.placed, r.user_cancels, r.t.ordervendor, r.t.provideraccount).withColumn("role", F.lit("provider"))
-    return cust.unionByName(prov).select(*OUTBOX_T.fieldNames())
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= catalogue.current().batch:
+            return
+        new = not_applied(batch, catalogue.read(APPLIED, APPLIED_T))
+        apply(new, batch_id, applied_requests(new))
 
+    run(read_stream(catalogue.spark, log_path, "apirequest", files_per_batch), catalogue.folder, "append", process)
 
-def outbox_stream(spark: SparkSession, root: str, log_path: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
-    """Append-only outbox: each message written once across replays and restarts.
 
-    Each micro-batch recomputes the outbox over the log received so far and
-    writes only messages of requests not written by an earlier batch.
-    """
-    from lapak.sources.tables import Tables
+OUTBOX, WAITING = "outbox", "waitingcancel"
+OUTBOX_T = "role STRING, seq BIGINT, order_id BIGINT, account_id BIGINT, device_token STRING, payload MAP<STRING, STRING>"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        log = _accumulate(spark, sink, batch, batch_id)
-        tables = Tables(spark, root, {"apirequest": log})
-        rows = outbox_rows(tables)
-        earlier = appended(spark, f"{sink}/out", with_batch_id(OUTBOX_T))
-        earlier = earlier.where(F.col("batch_id") < batch_id).select("role", "seq")
-        rows.join(earlier, ["role", "seq"], "left_anti").write.mode("overwrite").parquet(batch_folder(f"{sink}/out", batch_id))
+WAITING_T = "seq BIGINT, order_id BIGINT, status BIGINT"
 
-    run(read_stream(spark, log_path, "apirequest", files_per_batch), sink, "append", process)
-    return appended(spark, f"{sink}/out", OUTBOX_T)
+
+def outbox_stream(spark: SparkSession, root: str, log_path: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
+    """Append-only outbox of customers and providers: each message written once across replays and restarts.
+
+    A micro-batch looks only at its own requests.  What it needs of earlier ones is
+    published in one version with the messages: the orders they placed, and the
+    customers' cancels of orders that nobody has placed yet.
+    """
+    catalogue = Catalogue(spark, sink, root)
+    stored = Tables(spark, root)
+
+    def process(new: DataFrame, batch_id: int, applied: DataFrame) -> None:
+        checkpoint_root(spark)
+        version = catalogue.current()
+        t = catalogue.tables(version)
+        requests = parsed_requests(new).where(F.col("route").isin(orderflow.NEW_ORDER, orderflow.PROVIDER_STATUS, orderflow.USER_CANCEL)).checkpoint()
+        last_id = t.last_id("ordervendor")
+        placed = orderflow.place_orders(requests, t.provideraccount, t.useraccount, t.ordervendor, last_id).checkpoint()
+        updates = orderflow.status_requests(requests, orderflow.PROVIDER_STATUS)
+        cancels = orderflow.status_requests(requests, orderflow.USER_CANCEL).unionByName(catalogue.read(WAITING, WAITING_T, version))
+        new_orders = orderflow.new_order_rows(placed)
+        known = t.ordervendor.select("id").unionByName(new_orders.select("id")).withColumnRenamed("id", "order_id")
+        customer = orderflow.customer_outbox(updates, stored.ordervendor, stored.useraccount).withColumn("role", F.lit("customer"))
+        provider = orderflow.provider_outbox(placed, cancels, t.ordervendor, stored.provideraccount).withColumn("role", F.lit("provider"))
+        messages = customer.unionByName(provider).select("role", "seq", "order_id", "account_id", "device_token", "payload")
+        rows = {OUTBOX: messages, "ordervendor": new_orders, APPLIED: applied}
+        waiting = {WAITING: cancels.join(known, "order_id", "left_anti").select("seq", "order_id", "status")}
+        catalogue.publish(rows, waiting, last_ids={"ordervendor": last_id + placed.where("accepted").count()}, batch=batch_id)
+
+    run_on_catalogue(catalogue, log_path, process, files_per_batch)
+    return catalogue.read(OUTBOX, OUTBOX_T)
 
 
 def apply_changes_stream(spark: SparkSession, root: str, log_path: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
-    """Apply the log micro-batch by micro-batch; each batch publishes a version.
+    """Apply the log micro-batch by micro-batch, each on top of the tables the one before it published."""
+    catalogue = Catalogue(spark, sink, root)
 
-    Every version is the whole log received so far applied to the stored
-    snapshot, so the final version equals the batch replay whatever the
-    micro-batch split, and replaying a batch rewrites the same version.
-    """
-    from lapak.plans.snapshots import MARKER, change_summary, new_tables
-    from lapak.schemas import MARKETPLACE_TABLES
-    from lapak.sources.tables import Tables, table_path
+    def process(new: DataFrame, batch_id: int, applied: DataFrame) -> None:
+        apply_requests(catalogue, new, batch_id, **{APPLIED: applied})
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        log = _accumulate(spark, sink, batch, batch_id)
-        version = f"{sink}/versions/batch_id={batch_id}"
-        tables = Tables(spark, root, {"apirequest": log})
-        for name, df in new_tables(tables).items():
-            df.write.mode("overwrite").parquet(table_path(version, name))
-        spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("overwrite").json(f"{version}/{MARKER}")
-
-    run(read_stream(spark, log_path, "apirequest", files_per_batch), sink, "append", process)
-    marks = spark.read.json(f"{sink}/versions/*/{MARKER}").agg(F.max("batch_id")).first()[0]
-    before = Tables(spark, root)
-    after = Tables(spark, f"{sink}/versions/batch_id={marks}")
-    return reduce(DataFrame.unionByName, [change_summary(n, before.get(n), after.get(n)) for n in MARKETPLACE_TABLES])
+    run_on_catalogue(catalogue, log_path, process, files_per_batch)
+    return compared(Tables(spark, root), catalogue.tables())

@@ -42,8 +42,3 @@ def latest_per_key(spark: SparkSession, sink: str, schema: StructType, keys: lis
     rows = _batches(spark, sink, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*schema.fieldNames())
-
-
-def appended(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
-    """Append-only output: the union of all batches."""
-    return _batches(spark, sink, schema).select(*schema.fieldNames())
