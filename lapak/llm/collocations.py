@@ -27,7 +27,7 @@ from lapak.llm.rows import whole_groups
 from lapak.llm.textvec import Block, blocks
 from lapak.session import checkpoint_root
 
-WORDS_AT_ONCE = 1_500_000
+WORDS_AT_ONCE = 800_000
 """Words whose stripes a task gathers before it passes them on."""
 SLOTS = 64
 SAMPLED_TEXTS = 2_000
@@ -171,7 +171,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "word"):
+        for table in whole_groups(batches, "stripe", 4_000):
             yield from merged(table, least).to_batches()
 
     checkpoint_root(docs.sparkSession)
@@ -181,6 +181,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
         texts.mapInArrow(lambda batches: gathered(batches, common), "lang string, word string, slot int, next string, n array<int>")
         .repartition("lang", "word", "slot")
         .sortWithinPartitions("lang", "word", "slot")
+        .withColumn("stripe", F.concat_ws(" ", "word", "slot"))
         .mapInArrow(merge, "lang string, phrase string, size int, a bigint, longer bigint")
         .checkpoint()
     )
