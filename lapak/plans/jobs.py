@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lapak.operators import changes, documents, orderflow, orders, search, sessions, traffic
 from lapak.operators import providers as prov
 from lapak.plans.requestlog import accepted
-from lapak.plans.requestlog import parse_request_log as _parse_log
 from lapak.plans.replay import Replay
+from lapak.session import checkpoint_root
 from lapak.sources.tables import Tables
 
 ORIGIN_LAT, ORIGIN_LON, ORIGIN_RADIUS_M = -6.2, 106.8, 2000
@@ -81,55 +81,53 @@ def rating_once_violations(spark: SparkSession, root: str) -> DataFrame:
     return prov.rating_once_violations(Tables(spark, root).providerrating)
 
 
-def parse_request_log(spark: SparkSession, root: str) -> DataFrame:
-    """One validated row per request of the log, with a reject reason."""
-    return _parse_log(Tables(spark, root).apirequest)
-
-
 def normalize_search_probes(spark: SparkSession, root: str) -> DataFrame:
     """Typed probes of nearby and by-category searches."""
-    return search.normalize_search_probes(Tables(spark, root).requests)
+    return search.normalize_search_probes(Tables(spark, root).requests_of(search.NEAR_ROUTE, search.CATEGORY_ROUTE))
 
 
 def probe_radius_join(spark: SparkSession, root: str) -> DataFrame:
     """Every probe x provider-location pair within the probe's radius."""
     t = Tables(spark, root)
-    return search.probe_radius_join(search.normalize_search_probes(t.requests), t.providerlocation)
+    return search.probe_radius_join(_probes(t, search.NEAR_ROUTE, search.CATEGORY_ROUTE), t.providerlocation)
 
 
-def _near_probes(t: Tables) -> DataFrame:
-    return search.normalize_search_probes(t.requests).where(F.col("kind") == "near")
+def _probes(t: Tables, *routes: str) -> DataFrame:
+    """Search probes, stored: they are narrow, and a search reads them several times."""
+    checkpoint_root(t.spark)
+    return search.normalize_search_probes(t.requests_of(*routes)).checkpoint()
 
 
 def near_category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per nearby search and category: providers in range and the nearest."""
     t = Tables(spark, root)
-    return search.near_category_summary(_near_probes(t), t.providerlocation, t.providerdata, t.kategorijasa)
+    return search.near_category_summary(_probes(t, search.NEAR_ROUTE), t.providerlocation, t.providerdata, t.kategorijasa)
 
 
 def nearby_search_job(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged nearby search with its map and category summary."""
     t = Tables(spark, root)
-    return search.nearby_search(_near_probes(t), _cards(t), t.providerlocation, t.providerdata, t.kategorijasa)
+    return search.nearby_search(_probes(t, search.NEAR_ROUTE), _cards(t), t.providerlocation, t.providerdata, t.kategorijasa)
 
 
 def category_search_job(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged by-category search, nearest first."""
     t = Tables(spark, root)
-    probes = search.normalize_search_probes(t.requests).where(F.col("kind") == "category")
-    return search.category_search(probes, _cards(t), t.providerlocation)
+    return search.category_search(_probes(t, search.CATEGORY_ROUTE), _cards(t), t.providerlocation)
 
 
 def keyword_search_job(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged keyword search, nearest first, at any distance."""
     t = Tables(spark, root)
-    return search.keyword_search(search.keyword_searches(t.requests), _cards(t), t.kategorijasa)
+    checkpoint_root(spark)
+    searches = search.keyword_searches(t.requests_of(search.KEYWORD_ROUTE)).checkpoint()
+    return search.keyword_search(searches, _cards(t).checkpoint(), t.kategorijasa)
 
 
 def unserved_searches(spark: SparkSession, root: str) -> DataFrame:
     """Nearby searches that found nobody, per map cell."""
     t = Tables(spark, root)
-    probes = _near_probes(t)
+    probes = _probes(t, search.NEAR_ROUTE)
     nearby = search.nearby_search(probes, _cards(t), t.providerlocation, t.providerdata, t.kategorijasa)
     return search.unserved_searches(nearby, probes)
 
@@ -231,26 +229,6 @@ def snapshot_reference_audit(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- order requests
 
 
-def place_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every logged new-order request."""
-    return orderflow.place_orders_report(Replay(Tables(spark, root)).placed)
-
-
-def advance_order_status(spark: SparkSession, root: str) -> DataFrame:
-    """Appended provider status events and whether each wrote a cancel."""
-    return Replay(Tables(spark, root)).status_updates
-
-
-def apply_user_cancels(spark: SparkSession, root: str) -> DataFrame:
-    """Appended customer cancellation events."""
-    return Replay(Tables(spark, root)).user_cancels
-
-
-def record_direct_cancels(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every direct cancel record."""
-    return orderflow.record_direct_cancels(Replay(Tables(spark, root)).resolved_cancels)
-
-
 def order_cancels(spark: SparkSession, root: str) -> DataFrame:
     """The cancellation table resolved in one arrival order."""
     return Replay(Tables(spark, root)).cancels
@@ -271,12 +249,6 @@ def provider_outbox(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- table maintenance
 
 
-def add_categories(spark: SparkSession, root: str) -> DataFrame:
-    """Categories appended by the log."""
-    t = Tables(spark, root)
-    return changes.add_categories(t.requests, t.kategorijasa)
-
-
 def add_promos(spark: SparkSession, root: str) -> DataFrame:
     """The promo table built from the log."""
     return changes.add_promos(Tables(spark, root).requests)
@@ -297,49 +269,6 @@ def upsert_profile_images(spark: SparkSession, root: str) -> DataFrame:
     return Replay(Tables(spark, root)).images
 
 
-def register_providers(spark: SparkSession, root: str) -> DataFrame:
-    """New providers and accounts registered by the log."""
-    t = Tables(spark, root)
-    return changes.register_providers(t.requests, t.providerdata, t.provideraccount).select(
-        "seq", "provider_id", "account_id", "nama", "email", "jasa_id"
-    )
-
-
-def update_provider_data(spark: SparkSession, root: str) -> DataFrame:
-    """Providers whose name or info the log edited."""
-    t = Tables(spark, root)
-    return changes.update_provider_data(t.requests, t.providerdata, t.provideraccount)
-
-
-def update_provider_account(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts changed by approvals, status switches and distance settings."""
-    t = Tables(spark, root)
-    return changes.update_provider_account(t.requests, t.provideraccount)
-
-
-def apply_price_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The price list after the log's additions, edits and deletions."""
-    t = Tables(spark, root)
-    return changes.apply_price_changes(t.requests, t.providerpricelist)
-
-
-def add_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every logged new rating."""
-    return Replay(Tables(spark, root)).rating_outcomes.drop("user_rating")
-
-
-def edit_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """The rating table after new ratings and edits."""
-    t = Tables(spark, root)
-    return changes.edit_ratings(t.requests, t.providerdata, t.providerrating)
-
-
-def register_users(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every logged customer sign-up."""
-    t = Tables(spark, root)
-    return changes.register_users(t.requests, t.useraccount).select("seq", "email", "outcome", "user_id")
-
-
 def upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The customer profile table after the log's updates."""
     t = Tables(spark, root)
@@ -352,12 +281,6 @@ def apply_location_pings(spark: SparkSession, root: str) -> DataFrame:
     return changes.apply_location_pings(t.requests, t.providerlocation)
 
 
-def apply_tracking_pings(spark: SparkSession, root: str) -> DataFrame:
-    """Tracking rows changed by the log, at their last position."""
-    t = Tables(spark, root)
-    return changes.apply_tracking_pings(t.requests, t.ordervendor)
-
-
 # ---------------------------------------------------------------- sign-ins and sessions
 
 
@@ -371,12 +294,6 @@ def match_provider_signins(spark: SparkSession, root: str) -> DataFrame:
     return Replay(Tables(spark, root)).provider_signins.drop("device_token", "ts", "account_id")
 
 
-def update_device_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Final push token of every account the log wrote."""
-    r = Replay(Tables(spark, root))
-    return sessions.update_device_tokens(r.requests, r.t.useraccount, r.t.provideraccount, r.user_signins, r.provider_signins)
-
-
 def _issued_tokens(r: Replay) -> tuple[DataFrame, DataFrame]:
     return sessions.renew_tokens(r.user_signins, r.provider_signins, r.t.usersession, r.t.providersession)
 

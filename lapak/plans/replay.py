@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lapak.functions.presence import with_added
 from lapak.operators import changes, orderflow, orders, providers, sessions
-from lapak.session import checkpoint_root
+from lapak.plans.requestlog import split_by_route
+from lapak.session import fresh_dir
 from lapak.sources.tables import Tables
 
 
@@ -24,9 +25,8 @@ class Replay:
 
     @cached_property
     def requests(self) -> DataFrame:
-        """The parsed log, written once for the many tables derived from it."""
-        checkpoint_root(self.t.spark)
-        return self.t.requests.checkpoint()
+        """The parsed log, written once by route for the many tables derived from it."""
+        return split_by_route(self.t.requests, fresh_dir(self.t.spark, "requests"))
 
     # the rows that requests are checked against
     @property

@@ -222,61 +222,61 @@ def _role(route: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), route)
 
 
-def takes_body(route: str) -> bool:
-    return route in ROUTE_FIELDS
-
-
 def _one_value(body: Column) -> Column:
-    """The JSON value of a body; NULL unless the whole body is exactly one value."""
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    """The JSON value of a body; NULL unless the whole body is exactly one value.
+
+    The parser stops after a first value.  So the body is parsed in a list, followed
+    by its own hash: only a body that is one whole value has that hash right after it.
+    """
+    code = F.xxhash64(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), code.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "bigint") == code, F.try_variant_get(listed, "$[0]", "variant"))
 
 
-def parsed_requests(log: DataFrame) -> DataFrame:
-    """One typed, validated row per distinct ``seq`` of the raw request log.
+def parsed_requests(log: DataFrame, *routes: str) -> DataFrame:
+    """One typed, validated row per distinct ``seq`` of the raw request log (of ``routes``, if any are named).
 
-    Rows sharing a ``seq`` are identical redeliveries and are dropped on
-    ``seq`` alone (in a stream, the de-duplication state holds only keys).
+    Rows sharing a ``seq`` are identical redeliveries and are dropped on ``seq``
+    alone.  Requests of other routes are left out before that, and bodies are read
+    only where a route takes one.  Of a field sent twice the last value counts.
     """
-    one = log.dropDuplicates(["seq"])
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rel = F.when(F.col("path").startswith(API_PREFIX), F.expr(f"substring(path, {len(API_PREFIX) + 1})")).otherwise(
         F.col("path")
     )
     route, raw_id = _route_columns(F.col("method"), rel)
-    df = one.select(
-        "seq",
-        "ts",
-        route.alias("route"),
-        raw_id.alias("_raw_id"),
-        "query",
-        "user_id",
-        "provider_id",
-        _one_value(F.col("body")).alias("v"),
-    )
+    if routes:
+        log = log.where(route.isin(*routes))
+    if not routes or ROUTE_FIELDS.keys() & set(routes):
+        body = F.when(route.isin(*ROUTE_FIELDS), F.col("body"))
+    else:
+        body = F.lit(None).cast("string")
+    raw = log.select("seq", "ts", route.alias("route"), raw_id.alias("_raw_id"), "query", "user_id", "provider_id", body.alias("_body"))
+    # A generated column is computed once; filters on a projected one would repeat the parsing.
+    parsed = F.explode(F.array(F.struct(_one_value(F.col("_body")).alias("v"))))
+    df = raw.dropDuplicates(["seq"]).select("*", parsed.alias("_parsed")).select("*", F.col("_parsed.v").alias("v"))
     role = _role(F.col("route"))
     path_id = F.when(F.col("_raw_id").rlike(DECIMAL_INT), F.col("_raw_id").try_cast("bigint"))
     body_valid = body_check(F.col("route"), F.col("v"))
     actor = F.when(role == USER, F.col("user_id")).when(role == PROVIDER, F.col("provider_id"))
-    df = df.select(
-        "seq",
-        "ts",
-        "route",
-        path_id.alias("path_id"),
-        role.alias("actor_role"),
-        actor.alias("actor_id"),
-        "query",
-        "v",
-        F.col("_raw_id").isNotNull().alias("_has_param"),
-        body_valid.alias("_body_valid"),
-    )
     reason = (
-        F.when(F.col("actor_role").isNotNull() & F.col("actor_id").isNull(), F.lit("unauthenticated"))
-        .when(F.col("_has_param") & F.col("path_id").isNull(), F.lit("bad_path_id"))
-        .when(~F.col("_body_valid"), F.lit("malformed_body"))
-    )
-    return df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop(
-        "_has_param", "_body_valid"
+        F.when(role.isNotNull() & actor.isNull(), F.lit("unauthenticated"))
+        .when(F.col("_raw_id").isNotNull() & path_id.isNull(), F.lit("bad_path_id"))
+        .when(~body_valid, F.lit("malformed_body"))
     )
+    checked = F.explode(F.array(F.struct(reason.alias("reason"))))
+    return df.select(
+        "seq", "ts", "route", path_id.alias("path_id"), role.alias("actor_role"), actor.alias("actor_id"), "query", "v", checked.alias("_checked")
+    ).select("*", F.col("_checked.reason").alias("reason"), F.col("_checked.reason").isNull().alias("accepted")).drop("_checked")
+
+
+def split_by_route(requests: DataFrame, folder: str) -> DataFrame:
+    """Write parsed requests in one batch per route, rejected ones apart with their reason, and read them back.
+
+    What later asks for accepted requests of some routes opens only their files.
+    """
+    requests.hint("rebalance", "accepted", "route").write.partitionBy("accepted", "route").parquet(folder)
+    return requests.sparkSession.read.schema(requests.schema).parquet(folder)
 
 
 def parse_request_log(log: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from lapak.sources.tables import Tables
 REJECTED = "rejectedrequest"
 
 
-def _with_device_tokens(accounts: DataFrame, tokens: DataFrame, role: str) -> DataFrame:
+def with_device_tokens(accounts: DataFrame, tokens: DataFrame, role: str) -> DataFrame:
     """``accounts`` with the device tokens that the log wrote for this role."""
     new = tokens.where(F.col("role") == role).select("id", F.col("device_token").alias("_tok"), F.lit(True).alias("_w"))
     token = F.when(F.col("_w"), F.col("_tok")).otherwise(F.col("device_token"))
@@ -77,13 +77,13 @@ class LogChanges:
         }
         whole = {
             "providerdata": lambda: changes.edited_providers(req, r.providers, r.accounts),
-            "provideraccount": lambda: _with_device_tokens(changes.edited_accounts(req, r.accounts), self.device_tokens, "provider"),
+            "provideraccount": lambda: with_device_tokens(changes.edited_accounts(req, r.accounts), self.device_tokens, "provider"),
             "providerlocation": lambda: changes.apply_location_pings(req, t.providerlocation),
             "providerpricelist": lambda: changes.apply_price_changes(req, t.providerpricelist, t.last_id("providerpricelist")),
             "providerrating": lambda: changes.edit_ratings(req, r.providers, t.providerrating),
             "providergallery": lambda: r.gallery,
             "providerprofileimage": lambda: r.images,
-            "useraccount": lambda: _with_device_tokens(r.users, self.device_tokens, "user"),
+            "useraccount": lambda: with_device_tokens(r.users, self.device_tokens, "user"),
             "userprofile": lambda: changes.upsert_user_profiles(req, t.userprofile),
             "ordervendortracking": self._tracking,
             "authtoken": lambda: self.tokens[0],

@@ -80,9 +80,13 @@ class Tables:
     @property
     def requests(self) -> DataFrame:
         """The parsed request log: one row per distinct ``seq``, read anew for each plan."""
+        return self.requests_of()
+
+    def requests_of(self, *routes: str) -> DataFrame:
+        """The parsed requests of some routes; all others are passed over unread."""
         from lapak.plans.requestlog import parsed_requests
 
-        return parsed_requests(self.get("apirequest"))
+        return parsed_requests(self.get("apirequest"), *routes)
 
 
 def load_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

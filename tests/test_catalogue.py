@@ -46,6 +46,12 @@ REQUESTS = [
     (20, "POST", "/provider/rating/add", 10, None, {"provider_id": 1, "user_rating": 1}),  # rated already
     (21, "PUT", "/order/tracking", None, 2, {"id": 101, "order_id": 101, "latitude": 1.5, "longitude": 2.5}),
     (22, "POST", "/user/cancel/order", 10, None, {"order_id": 101, "status": 7, "message": "again"}),
+    (23, "POST", "/jasa/create", None, None, {"jenis": "k"}),
+    (24, "POST", "/user/signup/email", None, None, {"email": "n@x", "password": "pw"}),
+    (25, "POST", "/user/signup/email", None, None, {"email": "n@x", "password": "pw"}),
+    (26, "PUT", "/provider/edit", None, 1, {"nama": "renamed"}),
+    (27, "PUT", "/provider/maxdistance", None, 1, {"max_distance": 7}),
+    (28, "PUT", "/order/tracking", None, 1, {"id": 100, "order_id": 100, "latitude": 3.0, "longitude": 4.0}),
 ]
 STORED = {
     "providerdata": [(1, "a") + (None,) * 12],
@@ -75,7 +81,7 @@ def test_micro_batches_leave_the_tables_of_one_run(interpreted, stored):  # noqa
     root, log_path, sink, deliver, log = stored
     deliver(*range(1, 11))
     apply_changes_stream(interpreted, root, log_path, sink)
-    deliver(*range(5, 23))  # after a restart, some requests come again
+    deliver(*range(5, 29))  # after a restart, some requests come again
     report = apply_changes_stream(interpreted, root, log_path, sink)
     want = new_tables(Tables(interpreted, root, {"apirequest": log}))
     catalogue = Catalogue(interpreted, sink, root)
@@ -97,7 +103,7 @@ def test_outbox_in_micro_batches_has_each_message_once(interpreted, stored):  #
     root, log_path, sink, deliver, log = stored
     deliver(*range(1, 8))
     outbox_stream(interpreted, root, log_path, sink)
-    deliver(*range(6, 23))
+    deliver(*range(6, 29))
     got = outbox_stream(interpreted, root, log_path, sink)
     log.coalesce(1).write.parquet(table_path(root, "apirequest"))
     customer = [("customer", *r) for r in rows_of(jobs.customer_outbox(interpreted, root))]
@@ -126,3 +132,47 @@ def test_a_failed_change_publishes_nothing(spark, sf001, tmp_path):
     before = catalogue.read("kategorijasa").count()
     catalogue.publish({"kategorijasa": good})
     assert catalogue.read("kategorijasa").count() == before + 1
+
+
+#: For each job: table, columns and all rows that it leaves there.
+PUBLISHED = {
+    "add_categories": {"kategorijasa": ("id, jenis", [(1, "k")])},
+    "add_ratings": {"providerrating": ("id, provider_id, user_id, user_rating", [(1, 1, 10, 4)]), REJECTED: ("seq, reason", [(20, "already_rated")])},
+    "edit_ratings": {"providerrating": ("id, user_rating", [(1, 4)]), REJECTED: ("seq, reason", [(20, "already_rated")])},
+    "apply_price_changes": {"providerpricelist": ("id, service_name", [(7, "old"), (9, "second")]), REJECTED: ("seq", [])},
+    "register_providers": {"providerdata": ("id, nama", [(1, "a"), (2, "new")]), "provideraccount": ("id, provider_id, approved", [(1, 1, 1), (2, 2, 0)])},
+    "register_users": {"useraccount": ("id, email", [(10, "a@x"), (11, "n@x")]), REJECTED: ("seq, reason", [(25, "email_taken")])},
+    "update_provider_data": {"providerdata": ("id, nama", [(1, "renamed")])},
+    "update_provider_account": {"provideraccount": ("id, max_distance", [(1, 7)])},
+    "update_device_tokens": {"useraccount": ("id, device_token", [(10, "d1")]), "provideraccount": ("id, device_token", [(1, "push")])},
+    "apply_tracking_pings": {"ordervendortracking": ("id, latitude, longitude", [(100, 3.0, 4.0)]), REJECTED: ("seq, reason", [(21, "no_tracking_row")])},
+    "place_orders": {
+        "ordervendor": ("id, provider_id", [(100, 1), (101, 1)]),
+        "ordervendordetail": ("id, order_id, service_price", [(1, 101, 5)]),
+        "ordervendorjourney": ("id, order_id, status", [(1, 101, 0)]),
+        "ordervendortracking": ("id, order_id, latitude", [(101, 101, 0.0)]),
+        "outbox": ("seq, account_id, device_token", [(17, 1, "push")]),
+        REJECTED: ("seq, reason", [(6, "unknown_provider")]),
+    },
+    "advance_order_status": {"ordervendorjourney": ("id, order_id, status", [(2, 100, 3)]), "ordercancel": ("id", []), "outbox": ("seq, account_id", [(16, 10)])},
+    "apply_user_cancels": {
+        "ordervendorjourney": ("id, order_id, status", [(1, 101, 7), (4, 101, 7)]),
+        "ordercancel": ("id, order_id, canceled_by, message", [(1, 101, 1, "no"), (2, 101, 1, "again")]),
+        "outbox": ("seq, account_id", [(7, 1), (22, 1)]),
+    },
+    "record_direct_cancels": {"ordercancel": ("id", []), REJECTED: ("seq, reason", [(15, "unknown_order")])},
+}
+
+
+def test_jobs_publish_what_they_change(interpreted, stored, tmp_path):  # noqa: F811
+    from lapak.plans import change_jobs
+
+    root, *_, log = stored
+    log.coalesce(1).write.parquet(table_path(root, "apirequest"))
+    for job, tables in PUBLISHED.items():
+        catalogue = Catalogue(interpreted, str(tmp_path / job), root)
+        getattr(change_jobs, job)(interpreted, root, catalogue)
+        assert catalogue.current().number == 1
+        for name, (columns, rows) in tables.items():
+            got = catalogue.read(name).selectExpr(*columns.split(", "))
+            assert sorted(map(tuple, got.collect())) == rows, (job, name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lapak.plans import jobs
+from lapak.plans import change_jobs, jobs
 from lapak.plans.oracles import ORACLE_SQL
 from lapak.schemas import SNAPSHOT_TABLES
 from tests.conftest import duck_rows, rows_of
@@ -14,7 +14,7 @@ from tests.conftest import duck_rows, rows_of
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
-    got = rows_of(getattr(jobs, name)(spark, root))
+    got = rows_of(getattr(jobs if hasattr(jobs, name) else change_jobs, name)(spark, root))
     want = duck_rows(ORACLE_SQL[name], root, list(SNAPSHOT_TABLES))
     assert len(got) == len(want)
     assert got == want

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapak.functions.text import simple_lower, strip_space
 from lapak.operators import documents, orders, sessions
-from lapak.plans import jobs
+from lapak.plans import change_jobs, jobs
 from lapak.plans.requestlog import parsed_requests
 from lapak.schemas import SCHEMAS
 
@@ -23,7 +23,7 @@ def test_second_call_sees_added_files(spark, tmp_path):
     path = f"{tmp_path}/apirequest.parquet"
     rows = [(i, 1_500_000_000, "GET", "/order/me", None, 7, None, None) for i in range(10)]
     _log(spark, rows).write.parquet(path)
-    count = lambda: jobs.parse_request_log(spark, str(tmp_path)).count()
+    count = lambda: change_jobs.parse_request_log(spark, str(tmp_path)).count()
     assert count() == 10 and jobs.route_traffic_report(spark, str(tmp_path)).count() == 1
     _log(spark, [(100, *rows[0][1:])]).write.mode("append").parquet(path)
     assert count() == 11

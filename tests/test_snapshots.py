@@ -16,8 +16,11 @@ from lapak.sources.tables import Tables
 
 @pytest.fixture
 def interpreted(spark):
-    """No code generation: for a few rows, compiling the many plans takes far longer than running them."""
-    settings = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+    """No code generation: for a few rows, compiling the many plans takes far longer than running them.
+
+    Fields of stored variants can't be read by the scan itself then.
+    """
+    settings = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN", "spark.sql.variant.pushVariantIntoScan": "false"}
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
