@@ -32,9 +32,9 @@ class Version:
 
 
 class Catalogue:
-    """Versions of the tables stored in ``root``, kept in ``folder``; ``root`` itself is only read."""
+    """Versions of the tables stored in ``root`` (none without it), kept in ``folder``; ``root`` itself is only read."""
 
-    def __init__(self, spark: SparkSession, folder: str, root: str):
+    def __init__(self, spark: SparkSession, folder: str, root: str | None = None):
         self.spark, self.folder, self.root = spark, folder.rstrip("/"), root
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._files = self._hadoop.Path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,8 @@ class Catalogue:
         names = sorted(str(status.getPath()) for status in self._files.globStatus(pattern) or [])
         if names:
             return Version(**json.loads(self.spark.read.text(names[-1], wholetext=True).first()[0]))
-        return Version(parts={name: [table_path(self.root, name)] for name in MARKETPLACE_TABLES if table_exists(self.spark, self.root, name)})
+        stored = [name for name in MARKETPLACE_TABLES if self.root and table_exists(self.spark, self.root, name)]
+        return Version(parts={name: [table_path(self.root, name)] for name in stored})
 
     def read(self, name: str, schema: str | None = None, version: Version | None = None) -> DataFrame:
         """One table of a version (the current one by default); empty if nothing was written to it."""

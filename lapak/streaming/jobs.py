@@ -74,41 +74,6 @@ def order_status_stream(spark: SparkSession, events_path: str, sink: str, files_
     return latest_per_key(spark, sink, ORDER_STATUS_T, ["order_id"])
 
 
-# ---------------------------------------------------------------- positions
-
-PROVIDER_POSITION_T = _struct("provider_id BIGINT, latitude DOUBLE, longitude DOUBLE, last_seq BIGINT, last_ts BIGINT, pings BIGINT")
-TRACKING_POSITION_T = _struct("id BIGINT, order_id BIGINT, latitude DOUBLE, longitude DOUBLE, updates BIGINT")
-
-
-def positions_stream(spark: SparkSession, log_path: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
-    """Latest position, last seq and ts, and ping count per provider.
-
-    A redelivered request (same ``seq``) counts once: the parser's
-    de-duplication on ``seq`` keeps streaming state for it.
-    """
-    reqs = parsed_requests(read_stream(spark, log_path, "apirequest", files_per_batch))
-    pings = changes.location_pings(reqs)
-    agg = pings.groupBy("provider_id").agg(
-        F.max_by(F.struct("latitude", "longitude", "seq", "ts"), "seq").alias("_p"), F.count(F.lit(1)).alias("pings")
-    ).select(
-        "provider_id", F.col("_p.latitude").alias("latitude"), F.col("_p.longitude").alias("longitude"),
-        F.col("_p.seq").alias("last_seq"), F.col("_p.ts").alias("last_ts"), "pings",
-    )
-    run(agg, sink, "update")
-    return latest_per_key(spark, sink, PROVIDER_POSITION_T, ["provider_id"])
-
-
-def tracking_stream(spark: SparkSession, log_path: str, orders: DataFrame, sink: str, files_per_batch: int | None = None) -> DataFrame:
-    """Latest applied tracking position and update count per tracked order."""
-    reqs = parsed_requests(read_stream(spark, log_path, "apirequest", files_per_batch))
-    pings = changes.tracking_pings(reqs, orders)
-    agg = pings.groupBy("id", "order_id").agg(
-        F.max_by(F.struct("latitude", "longitude"), "seq").alias("_p"), F.count(F.lit(1)).alias("updates")
-    ).select("id", "order_id", F.col("_p.latitude").alias("latitude"), F.col("_p.longitude").alias("longitude"), "updates")
-    run(agg, sink, "update")
-    return latest_per_key(spark, sink, TRACKING_POSITION_T, ["id"])
-
-
 # ---------------------------------------------------------------- the log applied batch by batch
 
 APPLIED = "appliedrequest"
@@ -144,6 +109,49 @@ def run_on_catalogue(catalogue: Catalogue, log_path: str, apply, files_per_batch
     run(read_stream(catalogue.spark, log_path, "apirequest", files_per_batch), catalogue.folder, "append", process)
 
 
+POSITION = "position"
+PROVIDER_POSITION_T = "provider_id BIGINT, latitude DOUBLE, longitude DOUBLE, last_seq BIGINT, last_ts BIGINT, pings BIGINT"
+TRACKING_POSITION_T = "id BIGINT, order_id BIGINT, latitude DOUBLE, longitude DOUBLE, last_seq BIGINT, last_ts BIGINT, pings BIGINT"
+
+
+def latest_positions(spark: SparkSession, log_path: str, sink: str, pings_of, keys: list[str], schema: str, files_per_batch: int | None) -> DataFrame:
+    """Last position and number of pings for each of ``keys``, kept up to date as the log streams in.
+
+    The state is one row per key and the bitmaps of applied requests.  ``seq``
+    decides which ping is the last, so late ones and any order of files are fine.
+    """
+    catalogue = Catalogue(spark, sink)
+
+    def process(new: DataFrame, batch_id: int, applied: DataFrame) -> None:
+        pings = pings_of(new).select(*keys, "latitude", "longitude", F.col("seq").alias("last_seq"), F.col("ts").alias("last_ts"), F.lit(1).cast("bigint").alias("pings"))
+        last = F.max_by(F.struct("latitude", "longitude", "last_seq", "last_ts"), "last_seq").alias("last")
+        rows = catalogue.read(POSITION, schema).unionByName(pings).groupBy(*keys).agg(last, F.sum("pings").alias("pings"))
+        catalogue.publish({APPLIED: applied}, {POSITION: rows.select(*keys, "last.*", "pings")}, batch=batch_id)
+
+    run_on_catalogue(catalogue, log_path, process, files_per_batch)
+    return catalogue.read(POSITION, schema)
+
+
+def positions_stream(spark: SparkSession, log_path: str, sink: str, files_per_batch: int | None = None) -> DataFrame:
+    """Latest position, last seq and ts, and ping count per provider."""
+
+    def pings(log: DataFrame) -> DataFrame:
+        return changes.location_pings(parsed_requests(log, "POST /provider/mylocation"))
+
+    return latest_positions(spark, log_path, sink, pings, ["provider_id"], PROVIDER_POSITION_T, files_per_batch)
+
+
+def tracking_stream(spark: SparkSession, log_path: str, orders: DataFrame, sink: str, files_per_batch: int | None = None) -> DataFrame:
+    """Latest applied tracking position and update count per tracked order."""
+
+    def pings(log: DataFrame) -> DataFrame:
+        requests = parsed_requests(log, "PUT /order/tracking")
+        return changes.tracking_pings(requests, orders).join(requests.select("seq", "ts"), "seq")
+
+    rows = latest_positions(spark, log_path, sink, pings, ["id", "order_id"], TRACKING_POSITION_T, files_per_batch)
+    return rows.select("id", "order_id", "latitude", "longitude", F.col("pings").alias("updates"))
+
+
 OUTBOX, WAITING = "outbox", "waitingcancel"
 OUTBOX_T = "role STRING, seq BIGINT, order_id BIGINT, account_id BIGINT, device_token STRING, payload MAP<STRING, STRING>"
 
