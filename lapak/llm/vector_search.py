@@ -6,6 +6,11 @@ it always opens the node whose centre has the largest inner product with it.
 How many leaves a query visits is calibrated: for some queries the true
 neighbours are found by comparing all vectors, and visits are widened until the
 leaves visited hold the wanted share of them.
+
+The sample also bounds every query from below: what scores less than the query's
+k-th best in the sample can't be among its k nearest.  Such vectors are not passed on,
+and leaves too far away to hold better ones are not opened.  No result is lost by it,
+as the sample's own best are results too where their leaf stays closed.
 """
 
 from __future__ import annotations
@@ -74,6 +79,13 @@ class Tree:
             leaf[cell == i] = part if isinstance(part, int) else part.file(vectors[cell == i])
         return leaf
 
+    def leaf_centres(self) -> dict[int, np.ndarray]:
+        """The centre of each leaf."""
+        found = {}
+        for centre, part in zip(self.centres, self.parts):
+            found |= {part: centre} if isinstance(part, int) else part.leaf_centres()
+        return found
+
     def visits(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, best first."""
         queue, count = [(0.0, 0, self)], 0
@@ -97,8 +109,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pa.RecordBatch:
-    """The ``k`` best of ``vectors`` for each query, ties to the smaller id.
+def best_places(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Where each query's ``k`` best among ``vectors`` stand, and a score that all of them reach.
+
+    With fewer vectors than that, all have a place and any score will do.
+    """
+    places, least = [], np.full(len(queries), -np.inf)
+    for i, (q, own) in enumerate(zip(queries, query_ids)):
+        others = np.flatnonzero(ids != own)
+        if len(others) > k:
+            rough = vectors[others] @ q
+            top = np.argpartition(rough, -k)[-k:]
+            others, lowest = others[top], rough[top].min()
+            least[i] = lowest - 1e-9 * (1 + abs(lowest))
+        places.append(others)
+    return places, least
+
+
+def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, least: np.ndarray | None = None) -> pa.RecordBatch:
+    """The ``k`` best of ``vectors`` for each query, ties to the smaller id; only scores of ``least`` or more, if given.
 
     The product of matrices only preselects, as its rounding depends on a row's
     place: equal vectors have to get equal scores.
@@ -110,8 +139,10 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
             limit = np.partition(rough, -k - 1, axis=1)[:, -k - 1]
         else:
             limit = np.full(len(rough), -np.inf)
-        for q, own, row, least in zip(queries[low:], query_ids[low:], rough, limit):
-            near = np.flatnonzero((row >= least - 1e-9 * (1 + abs(least))) & (ids != own)) if np.isfinite(least) else np.flatnonzero(ids != own)
+        if least is not None:
+            limit = np.maximum(limit, least[low : low + 256])
+        for q, own, row, lowest in zip(queries[low:], query_ids[low:], rough, limit):
+            near = np.flatnonzero((row >= lowest - 1e-9 * (1 + abs(lowest))) & (ids != own)) if np.isfinite(lowest) else np.flatnonzero(ids != own)
             score = (vectors[near] * q).sum(axis=1)
             top = near[order := np.lexsort((ids[near], -score))[:k]]
             out.append((np.full(len(top), own), ids[top], score[order]))
@@ -155,14 +186,19 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int = 20, recall: float = R
         return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     take = lambda df, size, all_: df.sample(min(1.0, size / all_), seed=11) if all_ > size else df
     arrow = take(vectors, SAMPLE, n).toArrow().combine_chunks().sort_by("vec_id")
-    tree = Tree.fit(_matrix(arrow["vector"].combine_chunks()), max(8.0, LEAF_ROWS * len(arrow) / n))
+    sample, sample_ids = _matrix(arrow["vector"].combine_chunks()), arrow["vec_id"].to_numpy()
+    tree = Tree.fit(sample, max(8.0, LEAF_ROWS * len(arrow) / n))
+    centres = np.stack([centre for _, centre in sorted(tree.leaf_centres().items())])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaf = tree.file(_matrix(batch["vector"])) if len(batch) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], ["vec_id", "vector", "leaf"])
+            if len(batch):
+                held = _matrix(batch["vector"])
+                leaf = tree.file(held)
+                away = np.linalg.norm(held - centres[leaf], axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf), pa.array(away)], ["vec_id", "vector", "leaf", "away"])
 
-    filed = vectors.mapInArrow(file, "vec_id bigint, vector array<double>, leaf bigint")
+    filed = vectors.mapInArrow(file, "vec_id bigint, vector array<double>, leaf bigint, away double")
 
     known = take(queries, CALIBRATION, n_queries).toArrow().combine_chunks()
     if not len(known):
@@ -180,24 +216,51 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int = 20, recall: float = R
     needed = np.sort([turn[q][leaf] + 1 for q, leaf in zip(homes["query_id"], homes["leaf"])])
     n_visits = int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
 
+    lots = filed.groupBy("leaf").agg((F.count(F.lit(1)) / LOT + 1).cast("bigint").alias("lots"), F.max("away").alias("radius"))
+    radius = np.zeros(len(centres))
+    for row in lots.collect():
+        radius[row.leaf] = row.radius
+
+    sample_leaves = tree.file(sample)
+
+    def opened(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[list[int]], list[np.ndarray]]:
+        """Queries, the least score worth passing on, the leaves to visit, and each one's best in the sample."""
+        asking = _matrix(batch["vector"])
+        places, least = best_places(asking, batch["vec_id"].to_numpy(), sample, sample_ids, k)
+        # The largest product that a vector within the leaf's radius can have.
+        reach = asking @ centres.T + np.linalg.norm(asking, axis=1)[:, None] * radius * (1 + 1e-9) + 1e-9
+        leaves = [[leaf for leaf, _ in zip(tree.visits(q), range(n_visits)) if high[leaf] >= low] for q, high, low in zip(asking, reach, least)]
+        return asking, least, leaves, places
+
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [[leaf for leaf, _ in zip(tree.visits(q), range(n_visits))] for q in _matrix(batch["vector"])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], ["vec_id", "vector", "leaves"])
+            if len(batch):
+                _, least, leaves, _ = opened(batch)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least), pa.array(leaves, pa.list_(pa.int64()))], ["vec_id", "vector", "least", "leaves"])
+
+    def from_closed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sample's best of each query in leaves that it doesn't visit."""
+        for batch in batches:
+            if len(batch):
+                asking, _, leaves, places = opened(batch)
+                places = [at[~np.isin(sample_leaves[at], seen)] for at, seen in zip(places, leaves)]
+                at = np.concatenate(places)
+                score = (sample[at] * np.repeat(asking, [len(x) for x in places], axis=0)).sum(axis=1)
+                yield pa.record_batch([np.repeat(batch["vec_id"].to_numpy(), [len(x) for x in places]), sample_ids[at], score], ["query_id", "vec_id", "score"])
 
-    lots = filed.groupBy("leaf").agg((F.count(F.lit(1)) / LOT + 1).cast("bigint").alias("lots"))
     filed = filed.join(lots, "leaf").withColumn("lot", F.pmod(F.xxhash64("vec_id"), "lots")).select("leaf", "lot", "vec_id", "vector")
-    visits = queries.mapInArrow(plan, "vec_id bigint, vector array<double>, leaves array<bigint>").select("vec_id", "vector", F.explode("leaves").alias("leaf"))
-    visits = visits.join(lots, "leaf").select("leaf", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lots") - 1)).alias("lot"), "vec_id", "vector")
+    visits = queries.mapInArrow(plan, "vec_id bigint, vector array<double>, least double, leaves array<bigint>")
+    visits = visits.select("vec_id", "vector", "least", F.explode("leaves").alias("leaf")).join(lots, "leaf")
+    visits = visits.select("leaf", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lots") - 1)).alias("lot"), "vec_id", "vector", "least")
 
     def search(asking: pa.Table, held: pa.Table) -> pa.Table:
-        sides = [(_matrix(t["vector"].combine_chunks()), t["vec_id"].to_numpy()) for t in (asking, held)]
         if not len(asking) or not len(held):
-            sides = [(np.zeros((0, 1)), np.zeros(0, np.int64))] * 2
-        return pa.Table.from_batches([best(*sides[0], *sides[1], k)])
+            return pa.Table.from_batches([best(np.zeros((0, 1)), np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros(0, np.int64), k)])
+        sides = [(_matrix(t["vector"].combine_chunks()), t["vec_id"].to_numpy()) for t in (asking, held)]
+        return pa.Table.from_batches([best(*sides[0], *sides[1], k, asking["least"].to_numpy())])
 
     found = visits.groupBy("leaf", "lot").cogroup(filed.groupBy("leaf", "lot")).applyInArrow(search, _FOUND)
-    return _ranked(found, k)
+    return _ranked(found.unionByName(queries.mapInArrow(from_closed, _FOUND)), k)
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
