@@ -6,6 +6,10 @@ it always opens the node whose centre has the largest inner product with it.
 How many leaves a query visits is calibrated: for some queries the true
 neighbours are found by comparing all vectors, and visits are widened until the
 leaves visited hold the wanted share of them.
+
+Neighbouring queries are searched as one block.  A task compares a block with a
+slice of the vectors that it visits and returns only the best of them, so what
+is passed on grows with the number of queries, not with that of leaves.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapak.llm.rows import checkpoint_root
+
 SAMPLE = 20_000
 """Vectors on which the tree is fitted, at most (about)."""
 LEAF_ROWS = 200
@@ -27,8 +33,15 @@ BRANCHES = 12
 CALIBRATION = 200
 """Queries whose true neighbours are found for calibration (about)."""
 RECALL = 0.97
-LOT = 4096
-"""A leaf with more vectors is searched in lots of about this size."""
+BLOCK = 4096
+"""About as many neighbouring queries are searched together."""
+SLICES = 8
+SLICE_ROWS = 1_000_000
+"""What a block of queries visits is dealt to SLICES tasks, and one more for each SLICE_ROWS vectors."""
+CHUNK = 1024
+"""Vectors compared at once."""
+PAIRS = 1 << 16
+"""Pairs scored exactly at once."""
 
 
 @dataclass
@@ -97,26 +110,59 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pa.RecordBatch:
-    """The ``k`` best of ``vectors`` for each query, ties to the smaller id.
+class Search:
+    """The ``k`` best vectors so far for each of a block of queries, ties to the smaller id.
 
-    The product of matrices only preselects, as its rounding depends on a row's
-    place: equal vectors have to get equal scores.
+    ``visited`` says for each query and leaf whether the query looks there.
     """
-    out = []
-    for low in range(0, len(queries), 256):
-        rough = queries[low : low + 256] @ vectors.T
-        if rough.shape[1] > k:
-            limit = np.partition(rough, -k - 1, axis=1)[:, -k - 1]
-        else:
-            limit = np.full(len(rough), -np.inf)
-        for q, own, row, least in zip(queries[low:], query_ids[low:], rough, limit):
-            near = np.flatnonzero((row >= least - 1e-9 * (1 + abs(least))) & (ids != own)) if np.isfinite(least) else np.flatnonzero(ids != own)
-            score = (vectors[near] * q).sum(axis=1)
-            top = near[order := np.lexsort((ids[near], -score))[:k]]
-            out.append((np.full(len(top), own), ids[top], score[order]))
-    columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, visited: np.ndarray, k: int) -> None:
+        self.ids, self.queries, self.visited, self.k = ids, queries, visited, k
+        self.least = np.full(len(ids), -np.inf)
+        self.query, self.found, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def see(self, ids: np.ndarray, vectors: np.ndarray, leaves: np.ndarray) -> None:
+        """Compare vectors with the queries that visit their leaves.
+
+        The product of matrices only preselects, as its rounding depends on a row's
+        place: equal vectors have to get equal scores.
+        """
+        for low in range(0, len(ids), CHUNK):
+            own, held = ids[low : low + CHUNK], vectors[low : low + CHUNK]
+            used, leaf = np.unique(leaves[low : low + CHUNK], return_inverse=True)
+            open_ = self.visited[:, used]
+            asking = np.flatnonzero(open_.any(axis=1))
+            allowed = open_[asking][:, leaf] & (own != self.ids[asking, None])
+            rough = np.where(allowed, self.queries[asking] @ held.T, -np.inf)
+            least = self.least[asking]
+            if len(own) > self.k:
+                least = np.maximum(least, np.partition(rough, -self.k, axis=1)[:, -self.k])
+            query, at = np.nonzero(allowed & (rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None]))
+            query = asking[query]
+            parts = [slice(i, i + PAIRS) for i in range(0, len(at), PAIRS)]
+            scores = [(held[at[part]] * self.queries[query[part]]).sum(axis=1) for part in parts]
+            if scores:
+                self._keep(query, own[at], np.concatenate(scores))
+
+    def _keep(self, query: np.ndarray, found: np.ndarray, score: np.ndarray) -> None:
+        query, found, score = (np.concatenate(x) for x in ((self.query, query), (self.found, found), (self.score, score)))
+        order = np.lexsort((found, -score, query))
+        query = query[order]
+        first = np.searchsorted(query, np.arange(len(self.ids)))
+        best = np.arange(len(query)) - first[query] < self.k
+        self.query, self.found, self.score = query[best], found[order][best], score[order][best]
+        ends = np.searchsorted(self.query, np.arange(len(self.ids)), side="right")
+        full = np.bincount(self.query, minlength=len(self.ids)) == self.k
+        self.least[full] = self.score[ends[full] - 1]
+
+    def result(self) -> pa.RecordBatch:
+        return pa.record_batch([self.ids[self.query], self.found, self.score], ["query_id", "vec_id", "score"])
+
+
+def _marks(visits: pa.Array, leaves: int) -> np.ndarray:
+    """For each query, which leaves it visits, from one bit a leaf."""
+    packed = np.frombuffer(b"".join(visits.to_pylist()), np.uint8).reshape(len(visits), -1)
+    return np.unpackbits(packed, axis=1, count=leaves).astype(bool)
 
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -170,9 +216,10 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int = 20, recall: float = R
     asked, asked_ids = _matrix(known["vector"].combine_chunks()), known["vec_id"].to_numpy()
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = Search(asked_ids, asked, np.ones((len(asked), 1), bool), k)
         for batch in batches:
-            if len(batch):
-                yield best(asked, asked_ids, _matrix(batch["vector"]), batch["vec_id"].to_numpy(), k)
+            search.see(batch["vec_id"].to_numpy(), _matrix(batch["vector"]), np.zeros(len(batch), np.int64))
+        yield search.result()
 
     truth = _ranked(vectors.mapInArrow(compare_all, _FOUND), k)
     homes = truth.join(filed.select("vec_id", "leaf"), "vec_id").select("query_id", "leaf").toPandas()
@@ -182,22 +229,60 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int = 20, recall: float = R
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [[leaf for leaf, _ in zip(tree.visits(q), range(n_visits))] for q in _matrix(batch["vector"])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], ["vec_id", "vector", "leaves"])
-
-    lots = filed.groupBy("leaf").agg((F.count(F.lit(1)) / LOT + 1).cast("bigint").alias("lots"))
-    filed = filed.join(lots, "leaf").withColumn("lot", F.pmod(F.xxhash64("vec_id"), "lots")).select("leaf", "lot", "vec_id", "vector")
-    visits = queries.mapInArrow(plan, "vec_id bigint, vector array<double>, leaves array<bigint>").select("vec_id", "vector", F.explode("leaves").alias("leaf"))
-    visits = visits.join(lots, "leaf").select("leaf", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lots") - 1)).alias("lot"), "vec_id", "vector")
-
-    def search(asking: pa.Table, held: pa.Table) -> pa.Table:
-        sides = [(_matrix(t["vector"].combine_chunks()), t["vec_id"].to_numpy()) for t in (asking, held)]
-        if not len(asking) or not len(held):
-            sides = [(np.zeros((0, 1)), np.zeros(0, np.int64))] * 2
-        return pa.Table.from_batches([best(*sides[0], *sides[1], k)])
-
-    found = visits.groupBy("leaf", "lot").cogroup(filed.groupBy("leaf", "lot")).applyInArrow(search, _FOUND)
-    return _ranked(found, k)
+            visits = [[leaf for leaf, _ in zip(tree.visits(q), range(n_visits))] for q in _matrix(batch["vector"])] if len(batch) else []
+            marks = np.zeros((len(batch), tree.leaves), bool)
+            for mark, leaves in zip(marks, visits):
+                mark[leaves] = True
+            columns = [pa.array([v[0] for v in visits], pa.int64()), pa.array([m.tobytes() for m in np.packbits(marks, axis=1)], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["vec_id", "vector", "home", "visits"])
+
+    def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, marks = batch["block"].to_numpy(), _marks(batch["visits"], tree.leaves)
+            for block in np.unique(blocks):
+                leaves = np.flatnonzero(marks[blocks == block].any(axis=0))
+                yield pa.record_batch([np.full(len(leaves), block), leaves], ["block", "leaf"])
+
+    checkpoint_root(rows.sparkSession)
+    planned = queries.mapInArrow(plan, "vec_id bigint, vector array<double>, home bigint, visits binary").checkpoint()
+    # Queries of neighbouring leaves make a block.  The table of places has one row for each leaf of the tree.
+    homes = planned.groupBy("home").agg(F.count(F.lit(1)).alias("here"))
+    places = homes.withColumn("before", F.sum("here").over(Window.orderBy("home")) - F.col("here"))
+    block = F.floor((F.col("before") + F.pmod(F.xxhash64("vec_id"), "here")) / BLOCK).alias("block")
+    asking = planned.join(places, "home").select(block, "vec_id", "vector", "visits")
+    wanted = asking.select("block", "visits").mapInArrow(visited, "block bigint, leaf bigint").distinct()
+    sizes = filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("held"))
+    slices = wanted.join(sizes, "leaf").groupBy("block").agg((F.sum("held") / SLICE_ROWS + SLICES).cast("bigint").alias("slices"))
+    wanted = wanted.join(slices, "block")
+    held = filed.join(wanted, "leaf").select("block", F.pmod(F.xxhash64("vec_id"), "slices").alias("slice"), "leaf", "vec_id", "vector", F.lit(None).cast("binary").alias("visits"))
+    dealt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice")
+    asking = asking.join(slices, "block").select("block", dealt, F.lit(-1).cast("bigint").alias("leaf"), "vec_id", "vector", "visits")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows sorted by block, slice and leaf: the queries of a block, then the vectors of one slice."""
+        current, asked, running = None, [], None
+        for batch in batches:
+            keys = np.stack([batch["block"].to_numpy(), batch["slice"].to_numpy(), batch["leaf"].to_numpy() >= 0], axis=1)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for low, high in zip([0, *cuts], [*cuts, len(keys)]):
+                if low == high:
+                    continue
+                part, key = batch.slice(low, high - low), tuple(keys[low, :2])
+                if key != current:
+                    if running:
+                        yield running.result()
+                    current, asked, running = key, [], None
+                ids, vectors = part["vec_id"].to_numpy(), _matrix(part["vector"])
+                if not keys[low, 2]:
+                    asked.append((ids, vectors, _marks(part["visits"], tree.leaves)))
+                    continue
+                running = running or Search(*(np.concatenate(x) for x in zip(*asked)), k)
+                running.see(ids, vectors, part["leaf"].to_numpy())
+        if running:
+            yield running.result()
+
+    key = ["block", "slice"]
+    return _ranked(asking.union(held).repartition(*key).sortWithinPartitions(*key, "leaf").mapInArrow(search, _FOUND), k)
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

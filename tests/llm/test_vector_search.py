@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from lapak.llm import vector_search
 from lapak.llm.vector_search import nearest_neighbours
 
 
@@ -41,3 +42,15 @@ def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 1.0]), (3, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(x) for x in nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()] == [(0, 1, 1, 2.0), (0, 2, 3, -1.0)]
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_many_blocks_and_slices_find_the_same(spark, monkeypatch):
+    r = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in r.normal(size=8)]) for i in range(2000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    find = lambda: sorted(tuple(x) for x in nearest_neighbours(table, F.col("vec_id") % 20 == 0, recall=1.0).collect())
+    one = find()
+    monkeypatch.setattr(vector_search, "BLOCK", 9)
+    monkeypatch.setattr(vector_search, "SLICE_ROWS", 300)
+    assert find() == one
+    assert len(one) == 2000
