@@ -50,22 +50,29 @@ def order_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def place_orders(
-    requests: DataFrame, provideraccount: DataFrame, useraccount: DataFrame, ordervendor: DataFrame, last_id: int | None = None
-) -> DataFrame:
-    """Validate new orders and number the accepted ones.
+def checked_orders(requests: DataFrame, provideraccount: DataFrame, useraccount: DataFrame) -> DataFrame:
+    """New-order requests with ``accepted`` and ``reason``.
 
     Rejected with 'unknown_provider' when no account has the body's
     provider_id at that point, else 'unknown_user' when the customer has none.
-    Accepted orders get ``max(ordervendor.id) + rank`` in ``seq`` order.
-    Returns the typed request columns plus accepted, reason, order_id.
     """
     req = order_requests(requests)
     prov, users = since(provideraccount, "provider_id", "_p"), since(useraccount, "id", "_u")
     checked = req.join(prov, req["provider_id"] == prov["_p"], "left").join(users, req["user_id"] == users["_u"], "left")
     seq = F.col("seq")
     reason = F.when(~exists_at(seq, "_p"), F.lit("unknown_provider")).when(~exists_at(seq, "_u"), F.lit("unknown_user"))
-    checked = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_p", "_u", "_p_since", "_u_since")
+    return checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_p", "_u", "_p_since", "_u_since")
+
+
+def place_orders(
+    requests: DataFrame, provideraccount: DataFrame, useraccount: DataFrame, ordervendor: DataFrame, last_id: int | None = None
+) -> DataFrame:
+    """Validate new orders and number the accepted ones.
+
+    Accepted orders get ``max(ordervendor.id) + rank`` in ``seq`` order.
+    Returns the typed request columns plus accepted, reason, order_id.
+    """
+    checked = checked_orders(requests, provideraccount, useraccount)
     ok = append_ids(checked.where("accepted"), "seq", "order_id", max_value(ordervendor, "id") if last_id is None else last_id)
     bad = checked.where(~F.col("accepted")).withColumn("order_id", F.lit(None).cast("bigint"))
     return ok.unionByName(bad)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapak.functions.ranking import max_before
@@ -74,3 +74,35 @@ def provider_ping_rate(requests: DataFrame, limit: int = 120) -> DataFrame:
     return per.where(F.col("pings") > limit).join(hourly, "hour").select(
         "provider_id", "hour", "pings", (F.col("pings") / F.col("_all")).alias("share")
     )
+
+
+def search_order_conversion(searches: DataFrame, orders: DataFrame, hours: int = 24) -> DataFrame:
+    """Per UTC day and search route: searches, and those whose customer ordered within ``hours``.
+
+    ``searches`` has ``route, actor_id, ts``, ``orders`` ``actor_id, ts``.  A search is
+    converted by an order of the same customer 0 to ``3600 * hours`` seconds later.
+
+    Time is cut into buckets of that length, so an order can only convert searches of
+    its own bucket and the one before.  Both sides are first counted by customer and
+    second: however busy a customer is, a bucket has a few rows for each of its seconds.
+    """
+    reach = 3600 * hours
+    bucket = F.floor(F.col("ts") / max(reach, 1)).cast("bigint")
+    asked = searches.groupBy("actor_id", "route", "ts").agg(F.count(F.lit(1)).alias("_n"))
+    asked = asked.select("actor_id", bucket.alias("_bucket"), "ts", "route", "_n", F.lit(None).cast("bigint").alias("_ordered"))
+    bought = orders.where(F.col("actor_id").isNotNull()).select("actor_id", "ts").distinct()
+    bought = bought.select(
+        "actor_id", F.explode(F.array(bucket, bucket - 1)).alias("_bucket"), "ts",
+        F.lit(None).cast("string").alias("route"), F.lit(0).cast("bigint").alias("_n"), F.col("ts").alias("_ordered"),
+    )
+    # Latest first, so that the least order time so far is that of the next order.
+    later = Window.partitionBy("actor_id", "_bucket").orderBy(F.desc("ts"))
+    wait = F.min("_ordered").over(later) - F.col("ts")
+    known = asked.unionByName(bought).withColumn("_hit", F.coalesce(wait <= reach, F.lit(False))).where(F.col("route").isNotNull())
+    per_customer = known.groupBy(utc_day(F.col("ts")).alias("day"), "route", "actor_id").agg(
+        F.sum("_n").alias("_n"), F.sum(F.when(F.col("_hit"), F.col("_n")).otherwise(0)).alias("_hits")
+    )
+    return per_customer.groupBy("day", "route").agg(
+        F.sum("_n").alias("searches"), F.sum("_hits").alias("converted"),
+        F.count("actor_id").alias("customers"), F.count(F.when(F.col("_hits") > 0, F.col("actor_id"))).alias("buyers"),
+    )

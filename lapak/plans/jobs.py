@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapak.operators import changes, documents, orderflow, orders, search, sessions, traffic
+from lapak.operators import changes, documents, orderflow, orders, reassign, search, sessions, traffic
 from lapak.operators import providers as prov
 from lapak.plans.requestlog import accepted
 from lapak.plans.replay import Replay
@@ -226,6 +226,22 @@ def snapshot_reference_audit(spark: SparkSession, root: str) -> DataFrame:
     return orders.snapshot_reference_audit(Tables(spark, root))
 
 
+def reassign_waiting_orders(spark: SparkSession, root: str, count: int = 3) -> DataFrame:
+    """For each order still awaiting confirmation, the nearest other online providers who could take it."""
+    t = Tables(spark, root)
+    checkpoint_root(spark)
+    directory = prov.provider_directory(t.providerdata, t.provideraccount, t.kategorijasa)
+    return reassign.reassign_waiting_orders(t.ordervendor, t.ordervendorjourney, t.providerdata, directory, t.providerlocation, count)
+
+
+def search_order_conversion(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Per day and kind of search, how many searches an order of the same customer follows within ``hours``."""
+    t = Tables(spark, root)
+    searches = t.requests_of(search.NEAR_ROUTE, search.CATEGORY_ROUTE, search.KEYWORD_ROUTE).where("accepted")
+    placed = orderflow.checked_orders(t.requests_of(orderflow.NEW_ORDER), t.provideraccount, t.useraccount).where("accepted")
+    return traffic.search_order_conversion(searches.select("route", "actor_id", "ts"), placed.select(F.col("user_id").alias("actor_id"), "ts"), hours)
+
+
 # ---------------------------------------------------------------- order requests
 
 

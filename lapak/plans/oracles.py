@@ -5,7 +5,7 @@ Each statement reads the stored tables as views named after them.
 
 from __future__ import annotations
 
-from lapak.operators import orders, providers
+from lapak.operators import orders, providers, reassign
 
 ORACLE_SQL: dict[str, str] = {
     "price_range": providers.PRICE_RANGE_SQL,
@@ -30,4 +30,5 @@ ORACLE_SQL: dict[str, str] = {
     "list_categories": providers.LIST_CATEGORIES_SQL,
     "duplicate_provider_registrations": providers.DUPLICATE_REGISTRATIONS_SQL,
     "rating_once_violations": providers.RATING_ONCE_VIOLATIONS_SQL,
+    "reassign_waiting_orders": reassign.REASSIGN_WAITING_ORDERS_SQL,
 }
