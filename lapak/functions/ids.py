@@ -2,7 +2,7 @@
 
 ``append_ids`` numbers rows 1, 2, 3, ... in the order of a unique column
 (arrival ``seq``) and adds a start value such as the table's largest id.
-It avoids a global window: rows are cut into contiguous ``seq`` ranges,
+It avoids a global window: rows are cut into ``seq`` ranges of about equal size,
 the per-range counts (a few rows per million input rows) are prefix-summed,
 and ``row_number`` runs inside each range only.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,34 +24,36 @@ def max_value(df: DataFrame, column: str, default: int = 0) -> int:
     return default if v is None else int(v)
 
 
+def in_ranges(df: DataFrame, order_col: str, rows: int) -> DataFrame:
+    """``df`` with ``_range``: 0, 1, ... in ``order_col`` order, each with about ROWS_PER_RANGE of its ``rows``.
+
+    The limits are quantiles, so a few values far from all others don't crowd the rest into one range.
+    """
+    ranges = math.ceil(rows / ROWS_PER_RANGE)
+    if ranges <= 1:
+        return df.withColumn("_range", F.lit(0).cast("bigint"))
+    at = df.withColumn("_at", F.col(order_col).cast("double"))
+    cuts = sorted(set(at.approxQuantile("_at", [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))))
+    dealt = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol="_range").transform(at)
+    return dealt.withColumn("_range", F.col("_range").cast("bigint")).drop("_at")
+
+
 def append_ids(df: DataFrame, order_col: str, id_col: str, start: int | Column = 0) -> DataFrame:
     """Add ``id_col = start + rank`` with rank 1, 2, ... in ``order_col`` order.
 
     ``order_col`` must be unique and non-NULL within ``df``.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    start_col = start if isinstance(start, Column) else F.lit(int(start)).cast("bigint")
-    if stats["n"] == 0:
+    rows = df.count()
+    if not rows:
         return df.withColumn(id_col, F.lit(None).cast("bigint"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    ranges = max(1, math.ceil(n / ROWS_PER_RANGE))
-    width = (hi - lo) // ranges + 1
-    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    tagged = df.withColumn("_range", bucket)
-    if ranges == 1:
-        offsets = None
-    else:
-        counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-        # The count table has at most `ranges` rows, so this window is tiny.
-        offsets = counts.withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
-        ).select("_range", "_offset")
-    if offsets is None:
+    start_col = start if isinstance(start, Column) else F.lit(int(start)).cast("bigint")
+    tagged = in_ranges(df, order_col, rows)
+    if rows <= ROWS_PER_RANGE:
         tagged = tagged.withColumn("_offset", F.lit(0).cast("bigint"))
     else:
-        tagged = tagged.join(F.broadcast(offsets), "_range")
-    rn = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
-    return tagged.withColumn(id_col, (start_col + F.col("_offset") + rn).cast("bigint")).drop("_range", "_offset")
+        # One row for each range: small enough for one window and for every task.
+        counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+        before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")
+        tagged = tagged.join(F.broadcast(counts.select("_range", before.alias("_offset"))), "_range")
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
+    return tagged.withColumn(id_col, (start_col + F.col("_offset") + rank).cast("bigint")).drop("_range", "_offset")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Order status codes: 0 awaiting confirmation, 1 accepted, 2 on the way,
 # 3 arrived, 4 work started, 5 work finished, 6 complete, 7 cancelled or rejected.
+STATUS_ARRIVED = 3
 STATUS_COMPLETE = 6
 STATUS_CANCELLED = 7
 

@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapak.functions.asof import latest_before
+from lapak.functions.geo import earth_distance
 from lapak.functions.ids import append_ids, max_value
 from lapak.functions.presence import ADDED, exists_at, since
-from lapak.functions.values import STATUS_CANCELLED, payload, provider_message, status_message
+from lapak.functions.values import STATUS_ARRIVED, STATUS_CANCELLED, payload, provider_message, status_message
 from lapak.plans.requestlog import accepted, body_double, body_int, body_long, body_str
 
 NEW_ORDER = "POST /order/new"
@@ -207,6 +209,21 @@ def record_direct_cancels(resolved: DataFrame) -> DataFrame:
     return d.select("seq", "order_id", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
+def check_reported_arrivals(arrivals: DataFrame, pings: DataFrame, orders: DataFrame) -> DataFrame:
+    """How far each provider was from the customer's address when they reported to have arrived.
+
+    ``arrivals`` has ``seq, ts, provider_id, order_id``; ``pings`` ``seq, ts,
+    provider_id, latitude, longitude``.  The provider's last position by client time
+    counts, however old.  Distance is NULL without a position or a known destination.
+    """
+    seen = latest_before(arrivals, pings, "provider_id", "ts", "seq", "_ping")
+    to = orders.groupBy(F.col("id").alias("order_id")).agg(F.min(F.struct("destination_lat", "destination_long")).alias("_to"))
+    distance = earth_distance(F.col("_ping.latitude"), F.col("_ping.longitude"), F.col("_to.destination_lat"), F.col("_to.destination_long"))
+    return seen.join(to, "order_id", "left").select(
+        "seq", "order_id", "provider_id", F.col("_ping.seq").alias("ping_seq"), (F.col("ts") - F.col("_ping.ts")).alias("ping_age"), distance.alias("distance")
+    )
+
+
 def status_requests(requests: DataFrame, route: str) -> DataFrame:
     """Accepted status events of one route: seq, order_id, status."""
     return accepted(requests, route).select("seq", body_long("order_id").alias("order_id"), body_long("status").alias("status"))

@@ -7,6 +7,9 @@ equality and never output.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from lapak.plans.requestlog import accepted, body_str
 
 USER_SIGNIN = "POST /user/signin/email"
 PROVIDER_SIGNIN = "POST /provider/signin"
+USER_TOKEN_HOURS = 48
 
 
 def _signins(requests: DataFrame, route: str) -> DataFrame:
@@ -169,6 +173,23 @@ def expire_tokens(authtoken: DataFrame, now: int) -> DataFrame:
     return authtoken.where(F.col("expired_date") > now)
 
 
+def _due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sign-ins (user_id, seq, ts, until) sorted by user and seq: those at which no token is valid.
+
+    ``until`` is when the last stored token ends.  Only the current customer's is kept in mind.
+    """
+    user, valid = None, None
+    for batch in batches:
+        due = []
+        for i, (who, ts, until) in enumerate(zip(*(batch[c].to_pylist() for c in ("user_id", "ts", "until")))):
+            if who != user:
+                user, valid = who, until
+            if valid is None or ts >= valid:
+                due.append(i)
+                valid = ts + USER_TOKEN_HOURS * 3600
+        yield batch.select(["user_id", "seq", "ts"]).take(pa.array(due, pa.int64()))
+
+
 def renew_tokens(
     user_signins: DataFrame, provider_signins: DataFrame, authtoken: DataFrame, authtokenprovider: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -179,21 +200,14 @@ def renew_tokens(
     (24 h).  Token text is an opaque stand-in derived from the account and time.
     Returns the new (authtoken, authtokenprovider) tables.
     """
-    us = user_signins.where("matched").groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("seq", "ts"))).alias("signins"))
-    last_valid = authtoken.groupBy("user_id").agg(F.max("expired_date").alias("_until"))
-    none = F.array().cast("array<struct<seq:bigint,ts:bigint>>")
-
-    def sign_in(state: Column, one: Column) -> Column:
-        due = state["until"].isNull() | (one["ts"] >= state["until"])
-        issued = F.struct(epoch_offset(one["ts"], 48).cast("bigint").alias("until"), F.concat(state["issued"], F.array(one)).alias("issued"))
-        return F.when(due, issued).otherwise(state)
-
-    start = F.struct(F.col("_until").cast("bigint").alias("until"), none.alias("issued"))
-    due = F.aggregate("signins", start, sign_in, lambda state: state["issued"])
-    issued = us.join(last_valid, "user_id", "left").select("user_id", F.explode(due).alias("one")).select("user_id", "one.seq", "one.ts")
+    # A token is only issued at a later time than all before, so the first sign-in of each second is enough.
+    signins = user_signins.where("matched").groupBy("user_id", "ts").agg(F.min("seq").alias("seq"))
+    last_valid = authtoken.groupBy("user_id").agg(F.max("expired_date").alias("until"))
+    signins = signins.join(last_valid, "user_id", "left").select("user_id", "seq", "ts", "until")
+    issued = signins.repartition("user_id").sortWithinPartitions("user_id", "seq").mapInArrow(_due, "user_id bigint, seq bigint, ts bigint")
     new_user = append_ids(issued, "seq", "id", max_value(authtoken, "id")).select(
         "id", "user_id", F.sha2(F.concat_ws(":", F.lit("u"), "user_id", "ts"), 256).alias("auth_token"),
-        epoch_offset(F.col("ts"), 48).alias("expired_date"),
+        epoch_offset(F.col("ts"), USER_TOKEN_HOURS).alias("expired_date"),
     )
     ps = provider_signins.where("matched").select("seq", "ts", "provider_id")
     have = authtokenprovider.select("provider_id").distinct()

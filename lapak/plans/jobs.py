@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapak.functions.values import STATUS_ARRIVED
 from lapak.operators import changes, documents, orderflow, orders, reassign, search, sessions, traffic
 from lapak.operators import providers as prov
-from lapak.plans.requestlog import accepted
+from lapak.plans.requestlog import accepted, body_long
 from lapak.plans.replay import Replay
 from lapak.session import checkpoint_root
 from lapak.sources.tables import Tables
@@ -242,6 +243,20 @@ def search_order_conversion(spark: SparkSession, root: str, hours: int = 24) ->
     return traffic.search_order_conversion(searches.select("route", "actor_id", "ts"), placed.select(F.col("user_id").alias("actor_id"), "ts"), hours)
 
 
+def check_reported_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """For every arrival a provider reports, how far their last known position was from the customer's address."""
+    t = Tables(spark, root)
+    requests = t.requests_of(orderflow.PROVIDER_STATUS, orderflow.NEW_ORDER, "POST /provider/mylocation")
+    updates = accepted(requests, orderflow.PROVIDER_STATUS).select(
+        "seq", "ts", F.col("actor_id").alias("provider_id"), body_long("order_id").alias("order_id"), body_long("status").alias("status")
+    )
+    arrivals = updates.where(F.col("status") == STATUS_ARRIVED).drop("status")
+    placed = orderflow.new_order_rows(orderflow.place_orders(requests, t.provideraccount, t.useraccount, t.ordervendor))
+    destination = ["id", "destination_lat", "destination_long"]
+    orders_ = t.ordervendor.select(destination).unionByName(placed.select(destination))
+    return orderflow.check_reported_arrivals(arrivals, changes.location_pings(requests), orders_)
+
+
 # ---------------------------------------------------------------- order requests
 
 

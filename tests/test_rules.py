@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from lapak.functions import ids
+from lapak.functions.asof import latest_before
 from lapak.functions.text import simple_lower, strip_space
 from lapak.operators import documents, orders, sessions
 from lapak.plans import change_jobs, jobs
@@ -57,6 +61,45 @@ def test_a_session_is_issued_whenever_none_is_valid(spark):
     assert new_provs.count() == 3
 
 
+def test_renewal_equals_one_sign_in_at_a_time(spark):
+    r, hour = random.Random(5), 3600
+    # The clock of the client may lag behind the order of arrival.
+    signins = [(seq, max(0, seq // 2 - r.choice([0, 0, 0, 5, 60])) * hour, r.choice([1, 1, 1, 2, 3]), r.random() < 0.9) for seq in range(800)]
+    valid, want = {3: 100 * hour}, []
+    for seq, ts, user, matched in signins:
+        if matched and ts >= valid.get(user, 0):
+            want.append((11 + len(want), user, ts + 48 * hour))
+            valid[user] = ts + 48 * hour
+    users = spark.createDataFrame(signins, "seq long, ts long, user_id long, matched boolean")
+    stored = spark.createDataFrame([(10, 3, "t", 100 * hour)], NO_TOKENS.format("user_id"))
+    none = spark.createDataFrame([], NO_TOKENS.format("provider_id"))
+    got = sessions.renew_tokens(users, users.withColumnRenamed("user_id", "provider_id"), stored, none)[0].where("id > 10")
+    assert sorted((x.id, x.user_id, x.expired_date) for x in got.collect()) == want
+
+
+def test_ids_follow_the_order_and_an_outlier_crowds_no_range(spark, monkeypatch):
+    monkeypatch.setattr(ids, "ROWS_PER_RANGE", 100)
+    values = [*range(1000, 3000, 2), 10**15]
+    df = spark.createDataFrame([(v,) for v in random.Random(6).sample(values, len(values))], "seq long")
+    assert [tuple(x) for x in ids.append_ids(df, "seq", "id", 7).orderBy("seq").collect()] == [(v, 8 + i) for i, v in enumerate(values)]
+    assert max(x["count"] for x in ids.in_ranges(df, "seq", len(values)).groupBy("_range").count().collect()) <= 200
+    assert ids.append_ids(df.limit(0), "seq", "id").count() == 0
+
+
+def test_latest_earlier_row(spark):
+    r = random.Random(7)
+    key = lambda: r.choice([1] * 8 + [2, 3, None])
+    history = [(i, key(), r.choice([None, *[r.randrange(50_000) for _ in range(9)]]), float(i)) for i in range(400)]
+    rows = [(i, key(), r.randrange(60_000)) for i in range(300)] + [(1000, history[0][1], history[0][2]), (1001, 9, 5), (1002, 1, None)]
+    found = latest_before(
+        spark.createDataFrame(rows, "n long, who long, ts long"), spark.createDataFrame(history, "seq long, who long, ts long, x double"), "who", "ts", "seq", "last"
+    )
+    got = {x.n: x["last"] and (x["last"].ts, x["last"].seq, x["last"].x) for x in found.collect()}
+    known = [h for h in history if None not in h]
+    want = {n: max(((t, s, x) for s, w, t, x in known if w == who and ts is not None and t <= ts), default=None) for n, who, ts in rows}
+    assert got == want
+
+
 def test_all_token_labels(spark):
     hour = 3600
     log = _log(
