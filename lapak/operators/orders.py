@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapak.functions.ranking import rank_within
+from lapak.functions.skew import join_crowded
 from lapak.functions.values import STATUS_CANCELLED, STATUS_COMPLETE, cancel_fields
 
 
@@ -303,6 +304,38 @@ def top_providers_by_revenue(orders: DataFrame, providerdata: DataFrame, lines:
     return final.select("jasa_id", "rank", "provider_id", "completed", "revenue")
 
 
+def order_stage_times(orders: DataFrame, events: DataFrame, providerdata: DataFrame, kategorijasa: DataFrame) -> DataFrame:
+    """Per category and status from 1 to 7: the orders that reached it, and the median and 90th percentile of the seconds it took.
+
+    The first event of a status counts; events without a date or from before the order don't.
+    Times are counted by value first, so a category with a large share of all orders is no large group.
+    """
+    category = providerdata.select(F.col("id").alias("provider_id"), "jasa_id").join(kategorijasa.select(F.col("id").alias("jasa_id")), "jasa_id")
+    placed = orders.where(F.col("order_date").isNotNull()).select(F.col("id").alias("order_id"), "provider_id", "order_date")
+    reached = events.where(F.col("status").between(1, 7)).join(placed, "order_id").where(F.col("date") >= F.col("order_date"))
+    first = reached.groupBy("order_id", "provider_id", "status").agg(F.min(F.col("date") - F.col("order_date")).alias("seconds"))
+    times = first.groupBy("provider_id", "status", "seconds").agg(F.count(F.lit(1)).alias("n"))
+    times = times.join(category, "provider_id").groupBy("jasa_id", "status", "seconds").agg(F.sum("n").alias("n"))
+    totals = times.groupBy("jasa_id", "status").agg(F.sum("n").alias("orders"))
+    upto = Window.partitionBy("jasa_id", "status").orderBy("seconds")
+    ranked = times.withColumn("_upto", F.sum("n").over(upto)).join(totals, ["jasa_id", "status"])
+    least = lambda percent: F.min(F.when(F.col("_upto") * 100 >= F.col("orders") * percent, F.col("seconds")))
+    return ranked.groupBy("jasa_id", "status", "orders").agg(least(50).alias("median_seconds"), least(90).alias("p90_seconds"))
+
+
+def undercharged_order_lines(orders: DataFrame, lines: DataFrame, pricelist: DataFrame) -> DataFrame:
+    """Order lines priced below the lowest price that the provider lists for the service, unless it is negotiable anywhere."""
+    fixed = F.every(F.coalesce(F.col("negotiable") == 0, F.lit(False)))
+    key = ["provider_id", "service_name"]
+    listed = pricelist.where(F.col("service_price").isNotNull()).groupBy(*key).agg(F.min("service_price").alias("listed_price"), fixed.alias("_fixed"))
+    charged = lines.select(F.col("id").alias("line_id"), "order_id", "service_name", "service_price", "qty")
+    charged = charged.join(orders.select(F.col("id").alias("order_id"), "provider_id"), "order_id")
+    return join_crowded(charged, listed.where("_fixed"), key).where(F.col("service_price") < F.col("listed_price")).select(
+        "line_id", "order_id", *key, "service_price", "qty", "listed_price",
+        ((F.col("listed_price") - F.col("service_price")) * F.col("qty")).alias("shortfall"),
+    )
+
+
 def order_value_quantiles_approx(orders: DataFrame, providerdata: DataFrame, lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of order value per category.
 
@@ -477,3 +510,24 @@ SNAPSHOT_REFERENCE_AUDIT_SQL = " UNION ALL ".join(
        FROM {child} c)"""
     for child, col, parent, key in REFERENCES
 )
+
+ORDER_STAGE_TIMES_SQL = """
+WITH f AS (
+  SELECT o.id, p.jasa_id, e.status, MIN(e.date - o.order_date) AS seconds
+  FROM ordervendor o JOIN providerdata p ON p.id = o.provider_id JOIN kategorijasa k ON k.id = p.jasa_id
+  JOIN ordervendorjourney e ON e.order_id = o.id
+  WHERE e.status BETWEEN 1 AND 7 AND e.date >= o.order_date
+  GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY jasa_id, status ORDER BY seconds) AS i, COUNT(*) OVER (PARTITION BY jasa_id, status) AS n FROM f)
+SELECT jasa_id, status, n AS orders, MIN(seconds) FILTER (WHERE 2 * i >= n), MIN(seconds) FILTER (WHERE 10 * i >= 9 * n)
+FROM r GROUP BY 1, 2, 3
+"""
+
+UNDERCHARGED_ORDER_LINES_SQL = """
+SELECT l.id AS line_id, l.order_id, o.provider_id, l.service_name, l.service_price, l.qty, MIN(x.service_price) AS listed_price,
+       (MIN(x.service_price) - l.service_price) * l.qty AS shortfall
+FROM ordervendordetail l JOIN ordervendor o ON o.id = l.order_id
+JOIN providerpricelist x ON x.provider_id = o.provider_id AND x.service_name = l.service_name AND x.service_price IS NOT NULL
+GROUP BY l.id, l.order_id, o.provider_id, l.service_name, l.service_price, l.qty
+HAVING l.service_price < MIN(x.service_price) AND COUNT(*) = COUNT(*) FILTER (WHERE x.negotiable = 0)
+"""

@@ -222,6 +222,18 @@ def order_value_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_value_quantiles_approx(t.ordervendor, t.providerdata, t.ordervendordetail)
 
 
+def order_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long orders take from placing to each status, per service category."""
+    t = Tables(spark, root)
+    return orders.order_stage_times(t.ordervendor, t.ordervendorjourney, t.providerdata, t.kategorijasa)
+
+
+def undercharged_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines priced below the provider's own fixed price."""
+    t = Tables(spark, root)
+    return orders.undercharged_order_lines(t.ordervendor, t.ordervendordetail, t.providerpricelist)
+
+
 def snapshot_reference_audit(spark: SparkSession, root: str) -> DataFrame:
     """NULL and dangling references between snapshot tables."""
     return orders.snapshot_reference_audit(Tables(spark, root))

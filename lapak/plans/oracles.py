@@ -30,5 +30,7 @@ ORACLE_SQL: dict[str, str] = {
     "list_categories": providers.LIST_CATEGORIES_SQL,
     "duplicate_provider_registrations": providers.DUPLICATE_REGISTRATIONS_SQL,
     "rating_once_violations": providers.RATING_ONCE_VIOLATIONS_SQL,
+    "order_stage_times": orders.ORDER_STAGE_TIMES_SQL,
+    "undercharged_order_lines": orders.UNDERCHARGED_ORDER_LINES_SQL,
     "reassign_waiting_orders": reassign.REASSIGN_WAITING_ORDERS_SQL,
 }
