@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from lapak.plans.requestlog import parse_request_log
+import pytest
+
+from lapak.plans.requestlog import parse_request_log, parsed_requests
 from lapak.schemas import schema
 
 
@@ -41,3 +43,21 @@ def test_verdicts(spark):
     assert out[10].accepted and out[10].path_id == 9 and out[10].actor_role is None
     assert out[11].reason == "malformed_body"
     assert out[12].accepted and out[12].path_id == 15
+
+
+def test_each_body_is_parsed_once_and_requests_are_sorted_once(spark):
+    plan = parsed_requests(_log(spark, []))._jdf.queryExecution().sparkPlan().toString()
+    whole = parsed_requests(_log(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
+    assert whole.count("Sort [seq") == 1
+
+
+@pytest.mark.parametrize(("data", "fits"), [
+    ("[]", True), ("null", True), ("[null]", True), ('[null,{"qty":1}]', True), ('[{"qty":1},{"service_name":"a","qty":null}]', True),
+    ('[{"qty":1},{"qty":"1"}]', False), ('[{"qty":1},{"qty":1.5}]', False), ('[{"qty":1},5]', False), ('[{"qty":99999999999999999999}]', False),
+    ('[{"qty":1,"qty: BIGINT, more":"1"}]', True), ('[{"other":{"qty":"1"}}]', True), ("{}", False), ('"a"', False), ('[["a"]]', False),
+])
+def test_order_lines_of_the_right_type(spark, data, fits):
+    # A made-up order.
+    row = (1, 1, "POST", "/api/v1/order/new", None, "Bearer u", 5, None, f'{{"provider_id":1,"data":{data}}}')
+    assert parse_request_log(_log(spark, [row])).first().accepted == fits
